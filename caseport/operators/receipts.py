@@ -20,7 +20,7 @@ ERRORS_TYPE = "array<struct<message:string>>"
 def reply_fields(body: Column) -> dict[str, Column]:
     """Expressions describing a reply body: data, errors, key."""
     v = F.try_parse_json(body)
-    data = F.try_variant_get(v, "$.data")
+    data = F.try_variant_get(v, "$.data", "variant")
     errors = F.try_variant_get(v, "$.errors", ERRORS_TYPE)
     has_errors = F.coalesce(F.size(errors), F.lit(0)) > 0
     already = F.coalesce(F.exists(errors, lambda e: F.lower(e.getField("message")).contains("already exists")),

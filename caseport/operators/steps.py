@@ -14,6 +14,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import ArrayType, StringType
 
 from caseport.functions.html import _COMMENT, _NATIVE_ENTITIES, _OTHER_ENTITY, _SCRIPT_STYLE, _TAG
 from caseport.functions.text import extract_attachment_ids, lines_to_text
@@ -23,56 +24,74 @@ EMPTY_ACTION = " * "  # what an empty action becomes when its expected result is
 STEP_TYPE = "array<struct<content:string,expected:string>>"
 
 
-@pandas_udf("array<string>")
+@pandas_udf(ArrayType(StringType()))
 def _unescape_all(arrays: pd.Series) -> pd.Series:
     return arrays.map(lambda a: None if a is None else [None if v is None else _html.unescape(v) for v in a])
 
 
-def html_to_text_each(arr: Column) -> Column:
-    """``html_to_text`` applied to every element of an array of strings (null and '' pass through)."""
-    stripped = F.transform(arr, lambda x: F.regexp_replace(
+def _strip_markup_each(arr: Column) -> Column:
+    return F.transform(arr, lambda x: F.regexp_replace(
         F.regexp_replace(F.regexp_replace(x, _COMMENT, ""), _SCRIPT_STYLE, ""), _TAG, "\n"))
 
+
+def _decode_each(arr: Column) -> Column:
+    """Entities of every element decoded once: natively, or by ``html.unescape`` for rare ones."""
+    stripped = _strip_markup_each(arr)
+
     def native(x):
         for ent, ch in _NATIVE_ENTITIES:
             x = F.replace(x, F.lit(ent), F.lit(ch))
         return x
 
-    decoded_native = F.transform(stripped, native)
     rare = F.exists(stripped, lambda x: F.coalesce(x.rlike(_OTHER_ENTITY), F.lit(False)))
-    decoded = F.coalesce(_unescape_all(F.when(rare, stripped)), decoded_native)
-    return F.transform(decoded, lambda x, i: F.when(F.get(arr, i).isNull() | (F.get(arr, i) == ""), F.get(arr, i))
+    return F.coalesce(_unescape_all(F.when(rare, stripped)), F.transform(stripped, native))
+
+
+def _text_each(decoded: Column, raw: Column) -> Column:
+    return F.transform(decoded, lambda x, i: F.when(F.get(raw, i).isNull() | (F.get(raw, i) == ""), F.get(raw, i))
                        .otherwise(lines_to_text(x)))
 
 
-def cleaned_steps(steps: Column) -> Column:
-    """Array of struct(pos, action, result) of the kept steps, in stored order (pos from 1)."""
-    s = F.coalesce(steps, F.array().cast(STEP_TYPE))
-    actions = html_to_text_each(F.transform(s, lambda x: x.getField("content")))
-    results = html_to_text_each(F.transform(s, lambda x: x.getField("expected")))
+def with_clean_steps(cases: DataFrame, out: str = "clean_steps") -> DataFrame:
+    """Add ``out``: array of struct(pos, action, result) of the kept steps in stored order (pos from 1).
+
+    Entity decoding may need a Python helper, which Spark cannot call inside a
+    lambda; the decoded arrays are therefore added as columns first and the
+    per-step logic runs on them natively.
+    """
+    s = F.coalesce(F.col("steps"), F.array().cast(STEP_TYPE))
+    contents = F.transform(s, lambda x: x.getField("content"))
+    expected = F.transform(s, lambda x: x.getField("expected"))
+    df = cases.withColumn("_dec_a", _decode_each(contents)).withColumn("_dec_r", _decode_each(expected))
+    actions = _text_each(F.col("_dec_a"), contents)
+    results = _text_each(F.col("_dec_r"), expected)
+    df = df.withColumn("_act", actions).withColumn("_res", results)
     zipped = F.transform(s, lambda x, i: F.struct(
         (i + 1).alias("pos"),
-        F.coalesce(F.get(actions, i), F.lit("")).alias("action"),
-        F.coalesce(F.get(results, i), F.lit("")).alias("result")))
+        F.coalesce(F.get(F.col("_act"), i), F.lit("")).alias("action"),
+        F.coalesce(F.get(F.col("_res"), i), F.lit("")).alias("result")))
     kept = F.filter(zipped, lambda x: (x.getField("action") != "") | (x.getField("result") != ""))
-    return F.transform(kept, lambda x: F.struct(
+    clean = F.transform(kept, lambda x: F.struct(
         x.getField("pos").alias("pos"),
         F.when(x.getField("action") == "", F.lit(EMPTY_ACTION)).otherwise(x.getField("action")).alias("action"),
         x.getField("result").alias("result")))
+    return df.withColumn(out, clean).drop("_dec_a", "_dec_r", "_act", "_res")
 
 
 def build_steps(cases: DataFrame) -> DataFrame:
     """Target steps of every case: empty steps dropped, empty actions filled, order kept."""
-    return (cases.select(F.col("id").alias("case_id"), F.posexplode(cleaned_steps(F.col("steps"))).alias("p", "s"))
+    c = with_clean_steps(cases.select("id", "steps"))
+    return (c.select(F.col("id").alias("case_id"), F.posexplode("clean_steps").alias("p", "s"))
             .select("case_id", (F.col("p") + 1).cast("int").alias("position"),
                     F.col("s.action").alias("action"), F.lit("").alias("data"), F.col("s.result").alias("result")))
 
 
 def step_counts(cases: DataFrame) -> DataFrame:
     """Stored and effective (non-empty after cleaning) step counts of every case."""
-    return cases.select(F.col("id").alias("case_id"),
-                        F.coalesce(F.size("steps"), F.lit(0)).cast("int").alias("total"),
-                        F.size(cleaned_steps(F.col("steps"))).cast("int").alias("effective"))
+    c = with_clean_steps(cases.select("id", "steps"))
+    return c.select(F.col("id").alias("case_id"),
+                    F.coalesce(F.size("steps"), F.lit(0)).cast("int").alias("total"),
+                    F.size("clean_steps").cast("int").alias("effective"))
 
 
 def latest_attachments(attachments: DataFrame) -> DataFrame:
