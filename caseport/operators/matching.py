@@ -68,7 +68,8 @@ def match_results_by_title(run_tests: DataFrame, issues: DataFrame) -> DataFrame
     """Every (result, Test issue) pair whose title equals the summary exactly."""
     tests = issues.where(F.col("issue_type") == "Test").select(F.col("summary").alias("title"),
                                                                 F.col("key").alias("issue_key"))
-    return run_tests.select("seq", "test_id", "title").join(tests, "title")
+    return run_tests.select("seq", "test_id", "title").join(tests, "title").select("seq", "test_id", "title",
+                                                                                    "issue_key")
 
 
 def resolve_target_key(report: DataFrame, issues: DataFrame) -> DataFrame:
