@@ -48,7 +48,7 @@ def with_reply_fields(receipts: DataFrame) -> DataFrame:
 
 def write_ok(df: DataFrame) -> Column:
     """A GraphQL-style write succeeded: status 200, data, and no errors (needs reply fields)."""
-    return ((F.col("http_status") == 200) & F.col("r_has_data") & ~F.col("r_has_errors")
+    return (F.coalesce(F.col("http_status") == 200, F.lit(False)) & F.col("r_has_data") & ~F.col("r_has_errors")
             & F.col("exception").isNull())
 
 
@@ -95,7 +95,8 @@ def mark_cached_folders(receipts: DataFrame) -> DataFrame:
     joined back, instead of a window over each folder's rows.
     """
     f = with_reply_fields(receipts.where(F.col("kind") == "create_folder"))
-    ok = ((F.col("http_status") == 200) & F.col("r_has_data") & ~F.col("r_has_errors")) | F.col("r_already_exists")
+    ok = ((F.coalesce(F.col("http_status") == 200, F.lit(False)) & F.col("r_has_data") & ~F.col("r_has_errors"))
+          | F.col("r_already_exists"))
     f = f.select("op_id", "ts", "entity_id", ok.alias("ok"))
     first_ok = (f.where("ok").groupBy("entity_id")
                 .agg(F.min(F.struct("ts", "op_id")).alias("_first")))
