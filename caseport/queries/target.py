@@ -30,7 +30,8 @@ def retry_rows(spark: SparkSession, base: str) -> DataFrame:
 
 
 def load_report(spark: SparkSession, base: str) -> DataFrame:
-    return _load_report(spark, table_path(base, "migration_report"), SCHEMAS["migration_report"])
+    report = _load_report(spark, table_path(base, "migration_report"), SCHEMAS["migration_report"])
+    return report.select("seq", *[c for c in report.columns if c != "seq"])
 
 
 def number_report_rows(spark: SparkSession, base: str) -> DataFrame:
