@@ -1,97 +1,60 @@
 """Test steps and attachment files of source cases.
 
-Steps stay inside their case row: cleaning, dropping and counting are array
-expressions evaluated per row, so no shuffle is needed until rows are
-exploded for output. Files are joined by attachment id; attachment bytes are
+Steps are exploded to rows and cleaned with column expressions; renumbering
+and counting then group by case, whose rows are already together after the
+latest-version pick. Files are joined by attachment id; attachment bytes are
 read last and never broadcast.
 """
 
 from __future__ import annotations
 
-import html as _html
-
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.functions import pandas_udf
-from pyspark.sql.types import ArrayType, StringType
+from pyspark.sql import Window
 
-from caseport.functions.html import _COMMENT, _NATIVE_ENTITIES, _OTHER_ENTITY, _SCRIPT_STYLE, _TAG
-from caseport.functions.text import extract_attachment_ids, lines_to_text
+from caseport.functions.html import html_to_text
+from caseport.functions.text import extract_attachment_ids
 from caseport.operators.ordering import pick_per_key
 
 EMPTY_ACTION = " * "  # what an empty action becomes when its expected result is not empty
 STEP_TYPE = "array<struct<content:string,expected:string>>"
 
 
-@pandas_udf(ArrayType(StringType()))
-def _unescape_all(arrays: pd.Series) -> pd.Series:
-    return arrays.map(lambda a: None if a is None else [None if v is None else _html.unescape(v) for v in a])
-
-
-def _strip_markup_each(arr: Column) -> Column:
-    return F.transform(arr, lambda x: F.regexp_replace(
-        F.regexp_replace(F.regexp_replace(x, _COMMENT, ""), _SCRIPT_STYLE, ""), _TAG, "\n"))
-
-
-def _decode_each(arr: Column) -> Column:
-    """Entities of every element decoded once: natively, or by ``html.unescape`` for rare ones."""
-    stripped = _strip_markup_each(arr)
-
-    def native(x):
-        for ent, ch in _NATIVE_ENTITIES:
-            x = F.replace(x, F.lit(ent), F.lit(ch))
-        return x
+def exploded_steps(cases: DataFrame) -> DataFrame:
+    """One row per stored step (a case without steps gives one empty row): cleaned action and result.
 
-    rare = F.exists(stripped, lambda x: F.coalesce(x.rlike(_OTHER_ENTITY), F.lit(False)))
-    return F.coalesce(_unescape_all(F.when(rare, stripped)), F.transform(stripped, native))
+    Steps are exploded before cleaning so every regular expression runs as a
+    plain column expression inside whole-stage codegen, and the entity
+    fallback only sees the rare steps that need it.
+    """
+    e = cases.select(F.col("id").alias("case_id"), F.coalesce(F.size("steps"), F.lit(0)).cast("int").alias("total"),
+                     F.posexplode_outer("steps").alias("p", "s"))
+    return e.select("case_id", "total", (F.col("p") + 1).cast("int").alias("pos"),
+                    F.coalesce(html_to_text(F.col("s.content")), F.lit("")).alias("action"),
+                    F.coalesce(html_to_text(F.col("s.expected")), F.lit("")).alias("result"))
 
 
-def _text_each(decoded: Column, raw: Column) -> Column:
-    return F.transform(decoded, lambda x, i: F.when(F.get(raw, i).isNull() | (F.get(raw, i) == ""), F.get(raw, i))
-                       .otherwise(lines_to_text(x)))
+def _kept() -> Column:
+    return (F.col("action") != "") | (F.col("result") != "")
 
 
-def with_clean_steps(cases: DataFrame, out: str = "clean_steps") -> DataFrame:
-    """Add ``out``: array of struct(pos, action, result) of the kept steps in stored order (pos from 1).
+def build_steps(cases: DataFrame) -> DataFrame:
+    """Target steps of every case: empty steps dropped, empty actions filled, order kept.
 
-    Entity decoding may need a Python helper, which Spark cannot call inside a
-    lambda; the decoded arrays are therefore added as columns first and the
-    per-step logic runs on them natively.
+    Kept steps are renumbered by a window per case; a case's steps are one
+    row's array, so every window partition is small.
     """
-    s = F.coalesce(F.col("steps"), F.array().cast(STEP_TYPE))
-    contents = F.transform(s, lambda x: x.getField("content"))
-    expected = F.transform(s, lambda x: x.getField("expected"))
-    df = cases.withColumn("_dec_a", _decode_each(contents)).withColumn("_dec_r", _decode_each(expected))
-    actions = _text_each(F.col("_dec_a"), contents)
-    results = _text_each(F.col("_dec_r"), expected)
-    df = df.withColumn("_act", actions).withColumn("_res", results)
-    zipped = F.transform(s, lambda x, i: F.struct(
-        (i + 1).alias("pos"),
-        F.coalesce(F.get(F.col("_act"), i), F.lit("")).alias("action"),
-        F.coalesce(F.get(F.col("_res"), i), F.lit("")).alias("result")))
-    kept = F.filter(zipped, lambda x: (x.getField("action") != "") | (x.getField("result") != ""))
-    clean = F.transform(kept, lambda x: F.struct(
-        x.getField("pos").alias("pos"),
-        F.when(x.getField("action") == "", F.lit(EMPTY_ACTION)).otherwise(x.getField("action")).alias("action"),
-        x.getField("result").alias("result")))
-    return df.withColumn(out, clean).drop("_dec_a", "_dec_r", "_act", "_res")
-
-
-def build_steps(cases: DataFrame) -> DataFrame:
-    """Target steps of every case: empty steps dropped, empty actions filled, order kept."""
-    c = with_clean_steps(cases.select("id", "steps"))
-    return (c.select(F.col("id").alias("case_id"), F.posexplode("clean_steps").alias("p", "s"))
-            .select("case_id", (F.col("p") + 1).cast("int").alias("position"),
-                    F.col("s.action").alias("action"), F.lit("").alias("data"), F.col("s.result").alias("result")))
+    kept = exploded_steps(cases).where(_kept())
+    w = Window.partitionBy("case_id").orderBy("pos")
+    return kept.select("case_id", F.row_number().over(w).cast("int").alias("position"),
+                       F.when(F.col("action") == "", F.lit(EMPTY_ACTION)).otherwise(F.col("action")).alias("action"),
+                       F.lit("").alias("data"), "result")
 
 
 def step_counts(cases: DataFrame) -> DataFrame:
     """Stored and effective (non-empty after cleaning) step counts of every case."""
-    c = with_clean_steps(cases.select("id", "steps"))
-    return c.select(F.col("id").alias("case_id"),
-                    F.coalesce(F.size("steps"), F.lit(0)).cast("int").alias("total"),
-                    F.size("clean_steps").cast("int").alias("effective"))
+    return (exploded_steps(cases).groupBy("case_id", "total")
+            .agg(F.count_if(_kept()).cast("int").alias("effective")))
 
 
 def latest_attachments(attachments: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from caseport.operators import hierarchy
 from caseport.operators.mapping import CodeTables
 from caseport.operators.ordering import latest
 from caseport.plans import folders, migration, repair
@@ -38,7 +39,8 @@ def migrate_suite(spark: SparkSession, base: str) -> DataFrame:
 def plan_outbox(spark: SparkSession, base: str) -> DataFrame:
     """Every write a migration of all suites needs, as persisted outbox rows."""
     snap = Snapshot(spark, base)
-    ops = migration.suite_outbox(latest(snap.sections), latest(snap.cases), CodeTables(snap.mappings), ROOT)
+    paths = hierarchy.build_folder_paths(latest(snap.sections))
+    ops = migration.suite_outbox(paths, latest(snap.cases), CodeTables(snap.mappings), ROOT)
     path = write_outbox(ops, run_folder(spark, "plan_outbox"))
     return spark.read.parquet(path)
 

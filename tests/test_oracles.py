@@ -7,7 +7,8 @@ from conftest import data_dir
 from oracle import diff
 
 REPORTS = {name: getattr(mod, name) for mod in (source, target, jobs)
-           for name in dir(mod) if name in sql_statements()}
+           for name in dir(mod)
+           if name in sql_statements() and getattr(getattr(mod, name), "__module__", "") == mod.__name__}
 
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
