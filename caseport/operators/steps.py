@@ -41,14 +41,20 @@ def _kept() -> Column:
 def build_steps(cases: DataFrame) -> DataFrame:
     """Target steps of every case: empty steps dropped, empty actions filled, order kept.
 
-    Kept steps are renumbered by a window per case; a case's steps are one
-    row's array, so every window partition is small.
+    A step's new position is the running count of kept steps of its case, taken
+    by a window before the empty steps are dropped, so each step is cleaned
+    once (a filter below the window would be pushed under the cleaning and
+    clean every step a second time). A case's steps are one row's array, so
+    every window partition is small and follows the latest-version shuffle.
     """
-    kept = exploded_steps(cases).where(_kept())
-    w = Window.partitionBy("case_id").orderBy("pos")
-    return kept.select("case_id", F.row_number().over(w).cast("int").alias("position"),
-                       F.when(F.col("action") == "", F.lit(EMPTY_ACTION)).otherwise(F.col("action")).alias("action"),
-                       F.lit("").alias("data"), "result")
+    e = exploded_steps(cases).withColumn("kept", _kept())
+    running = Window.partitionBy("case_id").orderBy("pos").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    numbered = e.select("case_id", "kept", "action", "result",
+                        F.sum(F.col("kept").cast("int")).over(running).cast("int").alias("position"))
+    return numbered.where(F.col("kept")).select(
+        "case_id", "position",
+        F.when(F.col("action") == "", F.lit(EMPTY_ACTION)).otherwise(F.col("action")).alias("action"),
+        F.lit("").alias("data"), "result")
 
 
 def step_counts(cases: DataFrame) -> DataFrame:

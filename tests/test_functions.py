@@ -1,11 +1,13 @@
 """Literal cases for the text helpers, trees, steps and set differences, on rows built here."""
 
+import html
+
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from caseport.functions.html import html_to_text
+from caseport.functions.html import html_to_text, unescape
 from caseport.functions.text import (breadcrumb_to_path, clean_section_name, extract_attachment_ids,
                                      normalise_case_id, sanitise_folder_path, strip_case_prefix, ustrip)
 from caseport.operators.hierarchy import build_folder_paths, flatten_folder_tree, resolve_section_paths
@@ -57,6 +59,29 @@ def test_html_to_text(spark, value, expected):
     assert one(spark, html_to_text, value) == expected
 
 
+# Pieces that make up character references and the text around them, combined at random below.
+REF_PIECES = ["&", "#", "x", "X", "0", "1", "9", "F", "a", ";", "amp", "lt", "AElig", "notin", "not", "copy",
+              "frac34", "nbsp", " ", "\n", "\r", "\t", "\U0001F600", "\u00e9", "65", "128", "0000000065",
+              "99999999999", "D800", "110000", "fffe", "1F600", "&amp;", "&#", "&#x", "bogus"]
+
+
+@settings(max_examples=25, deadline=None)
+@given(st.lists(st.lists(st.sampled_from(REF_PIECES), max_size=12).map("".join), min_size=1, max_size=200))
+def test_unescape_matches_the_standard_library(spark, texts):
+    df = spark.createDataFrame([(t,) for t in texts], "v string").select("v", unescape("v").alias("u"))
+    wrong = [(r.v, r.u) for r in df.collect() if r.u != html.unescape(r.v)]
+    assert not wrong
+
+
+@pytest.mark.parametrize("value", ["&#0;", "&#13;", "&#128;", "&#x80;", "&#1;", "&#xD800;", "&#x110000;",
+                                   "&#1114111;", "&#65", "&#x41", "&notin;", "&notit;", "&notin", "&amp",
+                                   "&ampamp;", "&a", "&", "&&", "a&", "&;", "&#;", "&#x;", "&" + "a" * 40 + ";",
+                                   "&" + "b" * 33, "&AMP;", "&AMP", "&#x1F600;", "&#000000000000000065;",
+                                   "&#xFFFFFFFFFFFFFFFFFFFF;", "&#99999999999999999999999;", None, ""])
+def test_unescape_edge_cases(spark, value):
+    assert one(spark, unescape, value) == (None if value is None else html.unescape(value))
+
+
 def test_attachment_ids_keep_order_and_repeats(spark):
     text = "(index.php?/attachments/get/a-1) (index.php?/attachments/get/a-1) index.php?/attachments/get/b_2"
     assert one(spark, extract_attachment_ids, text) == ["a-1", "a-1", "b_2"]
