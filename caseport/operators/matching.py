@@ -1,8 +1,8 @@
 """Joins and set differences between the source, the target and the reports.
 
-The reference compared systems by dict lookups and nested loops; here each
-comparison is one equi-join (semi, anti, inner or left) that Catalyst plans as
-a broadcast or sort-merge join, with AQE splitting skewed partitions.
+Each comparison is one equi-join (semi, anti, inner or left) that Catalyst
+plans as a broadcast or sort-merge join, with AQE splitting skewed partitions;
+no comparison loops over rows or pairs.
 """
 
 from __future__ import annotations

@@ -60,15 +60,22 @@ def ops(df: DataFrame, kind: str, entity: Column, op_seq: Column, payload: Colum
 
 
 def union_ops(frames: Sequence[DataFrame]) -> DataFrame:
+    """Outbox rows of several kinds; a write planned twice is kept once when the outbox is written."""
     out = frames[0]
     for f in frames[1:]:
         out = out.unionByName(f)
-    return out.dropDuplicates(["op_id"])
+    return out
 
 
 def write_outbox(outbox: DataFrame, folder: str, name: str = "outbox", run_ts: datetime | None = None) -> str:
-    """Persist planned writes partitioned by kind, each record's writes in ``op_seq`` order."""
+    """Persist planned writes partitioned by kind, each record's writes in ``op_seq`` order.
+
+    Rows are shuffled once, by record: an op id names its record, so writes
+    planned twice meet in the same partition and are kept once there, and a
+    record's writes are sorted together.
+    """
     path = os.path.join(folder, stamped_name(name, run_ts) + ".parquet")
-    (outbox.repartition("entity_id").sortWithinPartitions("entity_id", "kind", "op_seq")
+    (outbox.repartition("entity_id").dropDuplicates(["entity_id", "op_id"])
+     .sortWithinPartitions("entity_id", "kind", "op_seq")
      .write.mode("errorifexists").partitionBy("kind").parquet(path))
     return path

@@ -7,7 +7,7 @@ import tempfile
 import uuid
 from datetime import datetime, timezone
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 OUTPUT_DIR_CONF = "caseport.output.dir"
 
@@ -30,6 +30,21 @@ def checkpoint_dir(spark: SparkSession) -> str:
     raise RuntimeError("spark.checkpoint.dir must name a shared folder for iterative jobs")
 
 
+def stage(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Materialise ``df`` once as Parquet in a new folder under the checkpoint folder.
+
+    For a job that reads an intermediate result several times, or an iterative
+    job whose lineage grows: later branches read the written table (with
+    column pruning) instead of repeating the shuffles that produced it, and
+    the table survives the loss of an executor. One job writes it; an RDD
+    checkpoint would compute its input twice unless cached.
+    """
+    spark = df.sparkSession
+    path = os.path.join(checkpoint_dir(spark), f"{name}-{uuid.uuid4().hex}")
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
+
+
 def output_dir(spark: SparkSession) -> str:
     """Folder for reports and outbox tables: ``caseport.output.dir``, else under the checkpoint folder."""
     d = spark.conf.get(OUTPUT_DIR_CONF, None)
