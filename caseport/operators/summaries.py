@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from caseport.functions.text import normalise_key, ustrip
 from caseport.operators.matching import test_issue_keys
-from caseport.operators.receipts import latest_replies, with_reply_fields, write_ok
+from caseport.operators.receipts import (latest_by_entity, latest_replies, with_reply_fields, write_ok,
+                                        write_outcomes_by_entity)
 
 
 def _status(c: str):
@@ -90,3 +91,29 @@ def move_summary(receipts: DataFrame) -> DataFrame:
         F.count_if(is_move & moved).alias("moved"),
         F.count_distinct(F.when((F.col("kind") == "create_folder") & ensured, F.col("entity_id"))).alias("folders_ensured"))
     return out.select("total", "moved", (F.col("total") - F.col("moved")).alias("failed"), "folders_ensured")
+
+
+def suite_progress(cases: DataFrame, receipts: DataFrame) -> DataFrame:
+    """Per suite: current cases, and how many are planned, created, failed, and created with their steps.
+
+    A case is created when the last reply to its create write names a key,
+    failed when that reply names none, and planned while it has no reply. A
+    created case has its steps when at least one step write was made for its
+    key and the last reply to every such write accepted it. ``cases`` holds
+    current rows (one per id). The counts are partial aggregates per suite,
+    so one very large suite is combined on the map side.
+    """
+    creates = latest_by_entity(receipts, "create_issue").select(
+        F.col("entity_id").alias("_ref"), F.lit(True).alias("_replied"),
+        F.when(F.coalesce(F.col("r_key"), F.lit("")) != "", F.col("r_key")).alias("_key"))
+    steps = write_outcomes_by_entity(receipts, "add_step").select(
+        F.col("entity_id").alias("_key"), "writes", "refused")
+    c = cases.select("suite_id", F.concat(F.lit("C"), F.col("id").cast("string")).alias("_ref"))
+    j = c.join(creates, "_ref", "left").join(steps, "_key", "left")
+    created = F.col("_key").isNotNull()
+    return j.groupBy("suite_id").agg(
+        F.count(F.lit(1)).alias("cases"),
+        F.count_if(F.col("_replied").isNull()).alias("planned"),
+        F.count_if(created).alias("created"),
+        F.count_if(F.col("_replied").isNotNull() & ~created).alias("failed"),
+        F.count_if(created & (F.col("writes") > 0) & (F.col("refused") == 0)).alias("with_steps"))

@@ -129,3 +129,40 @@ def replace_steps_outbox(cases: DataFrame, issues: DataFrame, target_tests: Data
     adds = ops(replaced.join(n_old, "key"), "add_step", F.col("key"), F.col("_n") + F.col("position"),
                F.to_json(F.struct("action", "data", "result")))
     return union_ops([removes, adds])
+
+
+def step_text_drift(cases: DataFrame, issues: DataFrame, target_tests: DataFrame) -> DataFrame:
+    """Per migrated test, every position where its target step differs from the cleaned source step.
+
+    A test is linked to the case its back-reference names exactly (as the
+    replacement job links them). Source steps are the cleaned, renumbered
+    steps of the current case; target steps are the test's steps in order.
+    ``drift`` is ``changed`` when both sides have the position but action,
+    data or result differ, ``missing`` when the target lacks a source step,
+    and ``extra`` when the target has a step the source does not. The two
+    sides meet in one full outer equi-join on (test, position).
+    """
+    tests = target_tests.dropDuplicates(["issue_id"]).select("issue_id", "steps")
+    refs = cases.select(F.col("id").alias("case_id"), F.concat(F.lit("C"), F.col("id").cast("string")).alias("_ref"))
+    link = (issues.select("issue_id", "key", ustrip("source_ref").alias("_ref")).join(refs, "_ref")
+            .join(tests.select("issue_id"), "issue_id", "left_semi").select("issue_id", "key", "case_id"))
+    src = link.join(build_steps(cases), "case_id").select(
+        "issue_id", "key", "case_id", "position", F.col("action").alias("source_action"),
+        F.col("data").alias("source_data"), F.col("result").alias("source_result"))
+    tgt = (link.join(tests, "issue_id")
+           .select("issue_id", "key", "case_id", F.posexplode(F.coalesce("steps", F.array())).alias("p", "s"))
+           .select(F.col("issue_id").alias("_tid"), F.col("key").alias("_tkey"), F.col("case_id").alias("_tcase"),
+                   (F.col("p") + 1).cast("int").alias("_tpos"), F.col("s.action").alias("target_action"),
+                   F.col("s.data").alias("target_data"), F.col("s.result").alias("target_result")))
+    j = src.join(tgt, (F.col("issue_id") == F.col("_tid")) & (F.col("position") == F.col("_tpos")), "full_outer")
+    same = (F.col("source_action").eqNullSafe(F.col("target_action"))
+            & F.col("source_data").eqNullSafe(F.col("target_data"))
+            & F.col("source_result").eqNullSafe(F.col("target_result")))
+    drift = (F.when(F.col("_tid").isNull(), F.lit("missing"))
+             .when(F.col("issue_id").isNull(), F.lit("extra"))
+             .when(~same, F.lit("changed")))
+    return j.select(F.coalesce("issue_id", "_tid").alias("issue_id"), F.coalesce("key", "_tkey").alias("key"),
+                    F.coalesce("case_id", "_tcase").alias("case_id"),
+                    F.coalesce("position", "_tpos").alias("position"), drift.alias("drift"),
+                    "source_action", "target_action", "source_result", "target_result") \
+        .where(F.col("drift").isNotNull())

@@ -88,6 +88,12 @@ def replace_steps(spark: SparkSession, base: str) -> DataFrame:
     return repair.replace_steps(cases, snap.target_issues, snap.target_tests)
 
 
+def step_text_drift(spark: SparkSession, base: str) -> DataFrame:
+    """Positions where migrated tests' target steps differ from their cleaned source steps."""
+    snap = Snapshot(spark, base)
+    return repair.step_text_drift(latest(snap.cases), snap.target_issues, snap.target_tests)
+
+
 def sync_run_results(spark: SparkSession, base: str) -> DataFrame:
     """Results of all source runs carried into the most recently created test execution."""
     snap = Snapshot(spark, base)

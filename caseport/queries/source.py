@@ -203,3 +203,8 @@ def pending_cases(spark: SparkSession, base: str) -> DataFrame:
     return (todo.join(cases.select("seq", F.col("id").alias("case_id"), "title"), "seq")
             .join(placed.select("case_id", "folder"), "case_id")
             .select("case_id", "title", "folder"))
+
+
+def suite_progress(spark: SparkSession, base: str) -> DataFrame:
+    """Per suite: current cases planned, created, failed and created with their steps, from the replies."""
+    return summaries.suite_progress(_cases(spark, base), Snapshot(spark, base).receipts)
