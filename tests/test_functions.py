@@ -152,3 +152,23 @@ def test_flatten_folder_tree_emits_every_folder(spark):
     trees = spark.createDataFrame([("P", doc), ("Q", "not json")], "project string, tree string")
     got = sorted((r.project, r.path, r.depth) for r in flatten_folder_tree(trees).collect())
     assert got == [("P", "/A", 1), ("P", "/A/A", 2), ("P", "/A/B", 2)]
+
+
+def test_step_text_drift_by_position(spark):
+    from caseport.plans.repair import step_text_drift
+    # made-up cases, issues and target steps: one changed step, one step the target lacks, one extra target
+    # step, a test whose back-reference names two cases (not linked) and one with no back-reference
+    step = "array<struct<content:string,expected:string>>"
+    cases = spark.createDataFrame([(1, [("Open", "Shown"), ("Save", "Saved")]), (2, [("Go", "")]), (3, None)],
+                                  f"id bigint, steps {step}")
+    issues = spark.createDataFrame([("10", "T-1", " C1 "), ("20", "T-2", "C2"), ("30", "T-3", "C1, C2"),
+                                    ("40", "T-4", None), ("50", "T-5", "C3")],
+                                   "issue_id string, key string, source_ref string")
+    tstep = "array<struct<id:string,action:string,data:string,result:string>>"
+    tests = spark.createDataFrame([("10", [("a", "Open", "", "Shown"), ("b", "Save", "", "Lost")]),
+                                   ("10", [("a", "Open", "", "Shown"), ("b", "Save", "", "Lost")]),
+                                   ("20", []), ("30", [("c", "x", "", "y")]), ("40", None),
+                                   ("50", [("d", "Stale", "", "")])],
+                                  f"issue_id string, steps {tstep}")
+    got = sorted((r.key, r.case_id, r.position, r.drift) for r in step_text_drift(cases, issues, tests).collect())
+    assert got == [("T-1", 1, 2, "changed"), ("T-2", 2, 1, "missing"), ("T-5", 3, 1, "extra")]
