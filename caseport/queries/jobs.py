@@ -19,7 +19,7 @@ from caseport.operators.ordering import latest
 from caseport.plans import folders, migration, repair
 from caseport.plans import runs as run_jobs
 from caseport.plans.sinks import write_outbox
-from caseport.session import checkpoint_dir, run_folder, stage
+from caseport.session import checkpoint_dir, run_folder, stage, unstage
 from caseport.sources.snapshots import Snapshot, table_path
 from caseport.streaming import outcomes
 
@@ -40,8 +40,10 @@ def plan_outbox(spark: SparkSession, base: str) -> DataFrame:
     """Every write a migration of all suites needs, as persisted outbox rows."""
     snap = Snapshot(spark, base)
     paths = hierarchy.build_folder_paths(latest(snap.sections))
-    ops = migration.suite_outbox(paths, stage(latest(snap.cases)), CodeTables(snap.mappings), ROOT)
+    current = stage(latest(snap.cases))
+    ops = migration.suite_outbox(paths, current, CodeTables(snap.mappings), ROOT)
     path = write_outbox(ops, run_folder(spark, "plan_outbox"))
+    unstage(current)
     return spark.read.parquet(path)
 
 

@@ -45,6 +45,20 @@ def stage(df: DataFrame, name: str = "stage") -> DataFrame:
     return spark.read.parquet(path)
 
 
+def unstage(df: DataFrame) -> None:
+    """Remove the folder :func:`stage` wrote for ``df``, once every output that read it is written."""
+    spark = df.sparkSession
+    files = df.inputFiles()
+    if not files:
+        return
+    folder = spark._jvm.org.apache.hadoop.fs.Path(files[0]).getParent()
+    root = spark._jvm.org.apache.hadoop.fs.Path(checkpoint_dir(spark))
+    fs = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    if (folder.getName().startswith("stage-")
+            and fs.makeQualified(folder.getParent()).equals(fs.makeQualified(root))):
+        fs.delete(folder, True)
+
+
 def output_dir(spark: SparkSession) -> str:
     """Folder for reports and outbox tables: ``caseport.output.dir``, else under the checkpoint folder."""
     d = spark.conf.get(OUTPUT_DIR_CONF, None)
