@@ -150,8 +150,10 @@ def sanitize(documents: DataFrame, threshold: float = 0.9, support: int = 5) ->
     spans = personal_spans(documents, threshold, support).where(F.size("spans") > 0).select("text_key", "spans").dropDuplicates(["text_key"])
     joined = documents.withColumn("text_key", F.xxhash64("text")).join(spans, "text_key", "left").select(*documents.columns, "spans")
 
+    columns = documents.columns
+
     def clean(batch: pa.RecordBatch) -> dict:
         texts = [replace_spans(text, own) if own else text for text, own in zip(batch["text"].to_pylist(), batch["spans"].to_pylist(), strict=True)]
-        return {name: batch[name] for name in documents.columns} | {"text": texts}
+        return {name: batch[name] for name in columns} | {"text": texts}
 
     return map_slices(joined, clean, documents.schema)
