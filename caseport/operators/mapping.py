@@ -17,9 +17,6 @@ from pyspark.sql import functions as F
 from caseport.functions.html import html_to_text
 from caseport.functions.text import col_of, summary_from_title
 
-# Largest configuration accepted; the mappings table is fixed, not data.
-MAX_CONFIG_ROWS = 100_000
-
 # Default target values the jobs use when configuration is silent.
 NO_AUTOMATION_MAP_VALUE = "10600"
 UNKNOWN_OWNERSHIP_VALUE = "-1"
@@ -30,8 +27,6 @@ class CodeTables:
     """Named code tables and project profiles, compiled from a ``mappings`` DataFrame."""
 
     def __init__(self, mappings: DataFrame):
-        if mappings.limit(MAX_CONFIG_ROWS + 1).count() > MAX_CONFIG_ROWS:
-            raise ValueError("mappings is configuration and must stay small")
         self.maps: dict[str, list[tuple[str, str, int]]] = defaultdict(list)
         for r in mappings.distinct().collect():
             self.maps[r["map_name"]].append((r["code"], r["value"], r["ord"]))

@@ -52,11 +52,6 @@ def write_ok(df: DataFrame) -> Column:
             & F.col("exception").isNull())
 
 
-def folder_ok(df: DataFrame) -> Column:
-    """A folder is ensured: created, or it already existed (needs reply fields)."""
-    return write_ok(df) | F.col("r_already_exists")
-
-
 def classify_receipts(receipts: DataFrame) -> DataFrame:
     """One outcome per write: success, already_exists, failed or error, with a reason."""
     r = with_reply_fields(latest_replies(receipts))
@@ -135,8 +130,11 @@ def latest_by_entity(receipts: DataFrame, kind: str) -> DataFrame:
 
 
 def write_outcomes_by_entity(receipts: DataFrame, kind: str) -> DataFrame:
-    """Per entity: number of writes of one kind and whether any was refused (last reply per write)."""
+    """Per entity: number of writes of one kind and how many were refused (last reply per write).
+
+    A step write is accepted with status 200 and no errors; its reply may be empty.
+    """
     r = with_reply_fields(latest_replies(receipts.where(F.col("kind") == kind)))
-    ok = F.coalesce(write_ok(r), F.lit(False))
+    ok = F.coalesce(F.col("http_status") == 200, F.lit(False)) & ~F.col("r_has_errors") & F.col("exception").isNull()
     return r.groupBy("entity_id").agg(F.count(F.lit(1)).alias("writes"),
                                       F.count_if(~ok).alias("refused"))

@@ -139,10 +139,11 @@ def step_text_drift(cases: DataFrame, issues: DataFrame, target_tests: DataFrame
     steps of the current case; target steps are the test's steps in order.
     ``drift`` is ``changed`` when both sides have the position but action,
     data or result differ, ``missing`` when the target lacks a source step,
-    and ``extra`` when the target has a step the source does not. The two
+    and ``extra`` when the target has a step the source does not. Tests whose
+    steps could not be read (null) are left out. The two
     sides meet in one full outer equi-join on (test, position).
     """
-    tests = target_tests.dropDuplicates(["issue_id"]).select("issue_id", "steps")
+    tests = target_tests.where(F.col("steps").isNotNull()).dropDuplicates(["issue_id"]).select("issue_id", "steps")
     refs = cases.select(F.col("id").alias("case_id"), F.concat(F.lit("C"), F.col("id").cast("string")).alias("_ref"))
     link = (issues.select("issue_id", "key", ustrip("source_ref").alias("_ref")).join(refs, "_ref")
             .join(tests.select("issue_id"), "issue_id", "left_semi").select("issue_id", "key", "case_id"))

@@ -13,14 +13,14 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caseport.operators import hierarchy
-from caseport.operators.mapping import CodeTables
 from caseport.operators.ordering import latest
+from caseport.operators.steps import step_counts
 from caseport.plans import folders, migration, repair
 from caseport.plans import runs as run_jobs
 from caseport.plans.sinks import write_outbox
 from caseport.session import checkpoint_dir, run_folder, stage, unstage
-from caseport.sources.snapshots import Snapshot, table_path
+from caseport.sources.reports import scan_report
+from caseport.sources.snapshots import SCHEMAS, Snapshot, table_path
 from caseport.streaming import outcomes
 
 ROOT = "root"
@@ -37,14 +37,11 @@ def migrate_suite(spark: SparkSession, base: str) -> DataFrame:
 
 
 def plan_outbox(spark: SparkSession, base: str) -> DataFrame:
-    """Every write a migration of all suites needs, as persisted outbox rows."""
+    """Every write that a migration of all suites still plans, as persisted outbox rows."""
     snap = Snapshot(spark, base)
-    paths = hierarchy.build_folder_paths(latest(snap.sections))
-    current = stage(latest(snap.cases))
-    ops = migration.suite_outbox(paths, current, CodeTables(snap.mappings), ROOT)
-    path = write_outbox(ops, run_folder(spark, "plan_outbox"))
-    unstage(current)
-    return spark.read.parquet(path)
+    paths = migration.migrate_suite(latest(snap.sections), latest(snap.cases), snap.mappings, snap.receipts,
+                                    run_folder(spark, "plan_outbox"), ROOT)
+    return spark.read.parquet(paths["outbox"])
 
 
 def migrate_worklist(spark: SparkSession, base: str) -> DataFrame:
@@ -76,7 +73,8 @@ def reconcile_folders(spark: SparkSession, base: str) -> DataFrame:
 
 def reconcile_steps(spark: SparkSession, base: str) -> DataFrame:
     snap = Snapshot(spark, base)
-    paths = repair.reconcile_steps(snap.migration_report, latest(snap.cases), snap.target_issues,
+    report = scan_report(spark, table_path(base, "migration_report"), SCHEMAS["migration_report"], repair.REQUIRED_REPAIR_COLUMNS)
+    paths = repair.reconcile_steps(report, latest(snap.cases), snap.target_issues,
                                    snap.target_tests, snap.receipts, run_folder(spark, "reconcile_steps"))
     return spark.read.parquet(paths["report"])
 
@@ -120,7 +118,7 @@ def stream_outcome_counts(spark: SparkSession, base: str) -> DataFrame:
     """Streaming bucket counts over the report landed in ``base``, run to completion."""
     from caseport.queries.target import REPAIR_BUCKETS
     sink, ckpt = _stream_dirs(spark, "stream_outcome_counts")
-    rows = outcomes.report_stream(spark, base, os.path.basename(table_path(base, "migration_report")))
+    rows = outcomes.report_stream(spark, table_path(base, "migration_report"))
     outcomes.stream_outcome_counts(rows, sink, ckpt).awaitTermination()
     return outcomes.read_outcome_counts(spark, sink, REPAIR_BUCKETS)
 
@@ -129,6 +127,11 @@ def stream_migration(spark: SparkSession, base: str) -> DataFrame:
     """Streaming worklist migration over the report landed in ``base``, run to completion."""
     snap = Snapshot(spark, base)
     sink, ckpt = _stream_dirs(spark, "stream_migration")
-    rows = outcomes.report_stream(spark, base, os.path.basename(table_path(base, "migration_report")))
-    outcomes.stream_migration(rows, latest(snap.cases), snap.receipts, ROOT, sink, ckpt).awaitTermination()
+    rows = outcomes.report_stream(spark, table_path(base, "migration_report"))
+    cases = latest(snap.cases)
+    effective = stage(step_counts(cases).select("case_id", "effective"))
+    current = stage(cases.select("id", "title"))
+    outcomes.stream_migration(rows, current, snap.receipts, ROOT, sink, ckpt, effective).awaitTermination()
+    unstage(current)
+    unstage(effective)
     return outcomes.read_migration(spark, sink)

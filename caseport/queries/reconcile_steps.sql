@@ -16,14 +16,14 @@ best AS (SELECT r.seq, arg_min(t.key, (t.ref <> t.tok, t.iseq)) AS key FROM r JO
 tgt AS (SELECT i.key, max(len(tt.steps)) AS steps, count(*) AS tests FROM target_issues i
         JOIN (SELECT * FROM target_tests QUALIFY row_number() OVER (PARTITION BY issue_id) = 1) tt ON tt.issue_id = i.issue_id
         GROUP BY i.key),
-rm AS (SELECT entity_id, count(*) AS writes, count(*) FILTER (WHERE NOT coalesce((http_status = 200 AND has_data AND NOT has_errors AND exception IS NULL), false)) AS refused FROM (SELECT *, coalesce(len(msgs), 0) > 0 AS has_errors,
+rm AS (SELECT entity_id, count(*) AS writes, count(*) FILTER (WHERE NOT coalesce((http_status = 200 AND NOT has_errors AND exception IS NULL), false)) AS refused FROM (SELECT *, coalesce(len(msgs), 0) > 0 AS has_errors,
    coalesce(len(list_filter(msgs, lambda m: contains(lower(m), 'already exists'))), 0) > 0 AS already,
    list_filter(msgs, lambda m: contains(lower(m), 'already exists'))[1] AS already_msg
  FROM (SELECT *,
   coalesce(json_type(jb, '$.data') IS NOT NULL AND json_type(jb, '$.data') <> 'NULL', false) AS has_data,
   CASE WHEN json_type(jb, '$.errors') = 'ARRAY' THEN json_extract_string(jb, '$.errors[*].message') END AS msgs,
   json_extract_string(jb, '$.key') AS rkey
- FROM (SELECT *, CASE WHEN json_valid(body) THEN body END AS jb FROM (SELECT * FROM receipts WHERE kind = 'remove_step' QUALIFY row_number() OVER (PARTITION BY op_id ORDER BY ts DESC) = 1)))) GROUP BY entity_id), ad AS (SELECT entity_id, count(*) AS writes, count(*) FILTER (WHERE NOT coalesce((http_status = 200 AND has_data AND NOT has_errors AND exception IS NULL), false)) AS refused FROM (SELECT *, coalesce(len(msgs), 0) > 0 AS has_errors,
+ FROM (SELECT *, CASE WHEN json_valid(body) THEN body END AS jb FROM (SELECT * FROM receipts WHERE kind = 'remove_step' QUALIFY row_number() OVER (PARTITION BY op_id ORDER BY ts DESC) = 1)))) GROUP BY entity_id), ad AS (SELECT entity_id, count(*) AS writes, count(*) FILTER (WHERE NOT coalesce((http_status = 200 AND NOT has_errors AND exception IS NULL), false)) AS refused FROM (SELECT *, coalesce(len(msgs), 0) > 0 AS has_errors,
    coalesce(len(list_filter(msgs, lambda m: contains(lower(m), 'already exists'))), 0) > 0 AS already,
    list_filter(msgs, lambda m: contains(lower(m), 'already exists'))[1] AS already_msg
  FROM (SELECT *,

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caseport.functions.html import html_to_text as html_text
+from caseport.functions.text import normalise_case_id
 from caseport.operators import catalog, hierarchy, mapping, matching, steps, summaries
 from caseport.operators.filters import find_cases as _find_cases
 from caseport.operators.mapping import CodeTables
@@ -193,16 +194,16 @@ def preview_options(spark: SparkSession, base: str) -> DataFrame:
 def pending_cases(spark: SparkSession, base: str) -> DataFrame:
     """Current cases not yet in the migration report, with the target folder each should go to.
 
-    Report ids are compared with the case prefix stripped on both sides; cases
-    whose section is not landed have no folder and drop out.
+    Report ids count however they are written: padded, with or without a
+    prefix of either case. Cases whose section is not landed have no folder and
+    drop out.
     """
     snap = Snapshot(spark, base)
-    cases = latest(snap.cases)
-    todo = matching.unmigrated_rows(cases, snap.migration_report).select("seq")
-    placed = matching.place_cases(cases, hierarchy.build_folder_paths(latest(snap.sections)), ROOT)
-    return (todo.join(cases.select("seq", F.col("id").alias("case_id"), "title"), "seq")
-            .join(placed.select("case_id", "folder"), "case_id")
-            .select("case_id", "title", "folder"))
+    reported = snap.migration_report.select(normalise_case_id("source_id")["number"].alias("case_id"))
+    paths = hierarchy.build_folder_paths(latest(snap.sections)).select("section_id", "path")
+    return (latest(snap.cases).join(paths, "section_id")
+            .select(F.col("id").alias("case_id"), "title", F.concat(F.lit(f"/{ROOT}/"), F.col("path")).alias("folder"))
+            .join(reported, "case_id", "left_anti"))
 
 
 def suite_progress(spark: SparkSession, base: str) -> DataFrame:

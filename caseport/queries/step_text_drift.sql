@@ -7,7 +7,7 @@ steps_clean AS (SELECT case_id, pos, coalesce((CASE WHEN st.content IS NULL OR s
 steps_kept AS (SELECT case_id, pos, CASE WHEN action = '' THEN ' * ' ELSE action END AS action, result
                FROM steps_clean WHERE action <> '' OR result <> ''),
 src AS (SELECT case_id, row_number() OVER (PARTITION BY case_id ORDER BY pos) AS position, action, '' AS data, result FROM steps_kept),
-tt AS (SELECT DISTINCT ON (issue_id) issue_id, steps FROM target_tests),
+tt AS (SELECT DISTINCT ON (issue_id) issue_id, steps FROM target_tests WHERE steps IS NOT NULL),
 link AS (SELECT i.issue_id, i.key, c.id AS case_id
          FROM target_issues i JOIN c ON regexp_replace(i.source_ref, '^[\t\n\x0b\x0c\r\x1c-\x20\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+|[\t\n\x0b\x0c\r\x1c-\x20\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+$', '', 'g') = 'C' || c.id::VARCHAR
          WHERE i.issue_id IN (SELECT issue_id FROM tt)),

@@ -8,7 +8,7 @@ WITH c AS (SELECT * FROM cases QUALIFY row_number() OVER (PARTITION BY id ORDER
   CASE WHEN json_type(jb, '$.errors') = 'ARRAY' THEN json_extract_string(jb, '$.errors[*].message') END AS msgs,
   json_extract_string(jb, '$.key') AS rkey
  FROM (SELECT *, CASE WHEN json_valid(body) THEN body END AS jb FROM (SELECT * FROM receipts WHERE kind = 'create_issue' QUALIFY row_number() OVER (PARTITION BY entity_id ORDER BY ts DESC, op_id DESC) = 1))))),
-sr AS (SELECT entity_id, count(*) AS writes, count(*) FILTER (WHERE NOT coalesce((http_status = 200 AND has_data AND NOT has_errors AND exception IS NULL), false)) AS refused FROM (SELECT *, coalesce(len(msgs), 0) > 0 AS has_errors,
+sr AS (SELECT entity_id, count(*) AS writes, count(*) FILTER (WHERE NOT coalesce((http_status = 200 AND NOT has_errors AND exception IS NULL), false)) AS refused FROM (SELECT *, coalesce(len(msgs), 0) > 0 AS has_errors,
    coalesce(len(list_filter(msgs, lambda m: contains(lower(m), 'already exists'))), 0) > 0 AS already,
    list_filter(msgs, lambda m: contains(lower(m), 'already exists'))[1] AS already_msg
  FROM (SELECT *,

@@ -168,7 +168,8 @@ def map_run_status(spark: SparkSession, base: str) -> DataFrame:
 def run_status_counts(spark: SparkSession, base: str) -> DataFrame:
     """Tests per source run and mapped status name (last result per test)."""
     snap = Snapshot(spark, base)
-    tests = snap.run_tests.dropDuplicates(["test_id"])
+    tests = (snap.run_tests.groupBy("test_id").agg(F.max_by(F.struct("run_id", "status_id"), "seq").alias("last"))
+             .select("last.*"))
     _, name, _ = run_status(CodeTables(snap.mappings), F.col("status_id"))
     return (tests.select("run_id", F.coalesce(name, F.lit("UNKNOWN")).alias("status"))
             .groupBy("run_id", "status").agg(F.count(F.lit(1)).alias("tests")))

@@ -62,19 +62,20 @@ def read_logs(spark: SparkSession, path: str) -> DataFrame:
         F.when(ts != "", F.regexp_extract("line", LOG_LINE, 3)).otherwise(F.col("line")).alias("message"))
 
 
-# Job log messages that describe one case, and the event each one is.
+# Messages the migration job logs about one case: event, pattern, and the groups that hold the case id and
+# the event's message. Systems are named by one word each; an error may be quoted.
 LOG_EVENTS = (
-    ("Created", r"Created target test case\s+([A-Z]+-\d+)\s+for source case\s+(\d+)", 2, 1),
-    ("Processing Error", r"Error processing source case (\d+): '(.*?)'", 1, 2),
-    ("Creation Failed", r"Failed to create target test case for source case (\d+)", 1, None),
+    ("Created", r"Created \S+ test case\s+([A-Z]+-\d+)\s+for \S+ case\s+(\d+)", 2, 1),
+    ("Processing Error", r"Error processing \S+ case (\d+): '?(.*?)'?$", 1, 2),
+    ("Creation Failed", r"Failed to create \S+ test case for \S+ case (\d+)", 1, None),
 )
 CREATION_FAILED_MESSAGE = "target creation failed"
 
 
-def extract_log_events(logs: DataFrame) -> DataFrame:
-    """Typed events (type, case id, message) found in log messages; a line may give several."""
+def extract_log_events(logs: DataFrame, patterns: Sequence[tuple[str, str, int, int | None]] = LOG_EVENTS) -> DataFrame:
+    """Typed events (type, case id, message) found in log messages by ``patterns``; a line may give several."""
     events = []
-    for kind, pattern, id_group, msg_group in LOG_EVENTS:
+    for kind, pattern, id_group, msg_group in patterns:
         hit = F.col("message").rlike(pattern)
         msg = (F.regexp_extract("message", pattern, msg_group) if msg_group
                else F.lit(CREATION_FAILED_MESSAGE))
