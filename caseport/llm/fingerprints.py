@@ -36,7 +36,8 @@ def winnow(text: Column, gram: int = GRAM_WORDS, window: int = WINDOW_GRAMS) ->
     def smallest(grams: Column) -> Column:
         starts = F.sequence(F.lit(0), F.greatest(F.size(grams) - window, F.lit(0)))
         # A smaller packed number is a smaller hash, or an equal one further right.
-        return F.array_distinct(F.transform(starts, lambda start: F.least(*(F.get(grams, start + i) for i in range(window)))))
+        return F.array_distinct(F.transform(starts, lambda start: F.least(
+            F.get(grams, start), *(F.get(grams, start + i) for i in range(window)))))
 
     chosen = let(let(F.transform(split_words(text), lambda word: F.xxhash64(word)), packed), smallest)
     marks = F.transform(chosen, lambda own: F.struct(

@@ -97,7 +97,8 @@ def drop_repeated_lines(documents: DataFrame, batches: int = 4, shortest: int =
     repeat an id count as one document.
     """
     spark = documents.sparkSession
-    bounds = documents.select(F.col("doc_id").cast("double").alias("doc_id")).approxQuantile("doc_id", [i / batches for i in range(1, batches)], 0.01)
+    shares = [i / batches for i in range(1, batches)]
+    bounds = documents.select(F.col("doc_id").cast("double").alias("doc_id")).approxQuantile("doc_id", shares, 0.01) if shares else []
     batch = sum((F.when(F.col("doc_id") > bound, 1).otherwise(0) for bound in bounds), F.lit(0))
     lines = stage(line_keys(documents, shortest).withColumn("batch", batch), "lines")
     runs = LineRuns(spark, f"{checkpoint_dir(spark)}/runs-{uuid.uuid4().hex}")

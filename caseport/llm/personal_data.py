@@ -148,12 +148,13 @@ def sanitize(documents: DataFrame, threshold: float = 0.9, support: int = 5) ->
     without spans, null ones included, are unchanged.
     """
     spans = personal_spans(documents, threshold, support).where(F.size("spans") > 0).select("text_key", "spans").dropDuplicates(["text_key"])
-    joined = documents.withColumn("text_key", F.xxhash64("text")).join(spans, "text_key", "left").select(*documents.columns, "spans")
+    joined = documents.select(F.struct("*").alias("document"), F.xxhash64("text").alias("text_key")).join(spans, "text_key", "left")
 
     columns = documents.columns
 
     def clean(batch: pa.RecordBatch) -> dict:
-        texts = [replace_spans(text, own) if own else text for text, own in zip(batch["text"].to_pylist(), batch["spans"].to_pylist(), strict=True)]
-        return {name: batch[name] for name in columns} | {"text": texts}
+        document = dict(zip(columns, batch["document"].flatten(), strict=True))
+        texts = zip(document["text"].to_pylist(), batch["spans"].to_pylist(), strict=True)
+        return document | {"text": [replace_spans(text, own) if own else text for text, own in texts]}
 
-    return map_slices(joined, clean, documents.schema)
+    return map_slices(joined.select("document", "spans"), clean, documents.schema)

@@ -102,7 +102,7 @@ class Encoder(dict):
     def split(self, parts: list[str]) -> list[bytes]:
         """The best split of each part, for all parts at once."""
         codes = self.trie.codes
-        sizes = np.array([len(part) for part in parts])
+        sizes = np.array([len(part) for part in parts], np.int64)
         starts = np.cumsum(sizes + 1) - sizes - 1
         chars = np.fromiter((codes.get(char, 0) for part in parts for char in part + "\0"), np.int64, sizes.sum() + len(parts))
         best = np.full(len(chars), -np.inf)

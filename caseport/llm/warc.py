@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caseport.llm.batches import BROADCAST_ROWS
+from caseport.session import stage
 
 BASE32 = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
 #: Header of each column of a record.
@@ -44,7 +45,7 @@ def mark_revisits(captures: DataFrame, key: str, payload: str, smallest: int = 0
     described = captures.select(key, F.sha1(F.coalesce(payload, F.lit(""))).alias("digest"), F.octet_length(F.coalesce(payload, F.lit(""))).alias("size"))
     described = described.where(F.col(key).isNotNull() & (F.col("size") >= smallest))
     last = described.groupBy("digest").agg(F.max(key).alias("original"), F.count("*").alias("copies")).where("copies > 1")
-    revisits = described.join(last, "digest").where(F.col(key) != F.col("original")).select(key, "original").distinct()
+    revisits = stage(described.join(last, "digest").where(F.col(key) != F.col("original")).select(key, "original").distinct(), "revisits")
     few = revisits.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS
     return captures.join(F.broadcast(revisits) if few else revisits, key, "left")
 
