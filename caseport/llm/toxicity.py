@@ -29,10 +29,10 @@ class Training:
     """FTRL-proximal settings; at most ``sample`` labelled rows are used."""
 
     sample: int = 20_000
-    passes: int = 3
-    alpha: float = 0.1
+    passes: int = 5
+    alpha: float = 1.0
     beta: float = 1.0
-    l1: float = 2.0
+    l1: float = 8.0
     l2: float = 1.0
 
 
