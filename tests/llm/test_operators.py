@@ -200,7 +200,7 @@ def test_personal_data_is_found_and_replaced(documents, texts, odd, nothing):
     assert {own: written(spans) for own, spans in found.items()} == {own: plain.personal(text) for own, text in texts.items()}
     clean = personal_data.sanitize(documents)
     assert clean.columns == documents.columns
-    assert by_id(clean, "text")[13] == "é mail [EMAIL]. x@y, [IP].[IP] 300.1.1.1 [CARD] [PHONE] é"
+    assert by_id(clean, "text")[13] == "é mail [EMAIL]. x@y, [IP].[IP] 300.1.1.1; [CARD] [PHONE] é"
     assert personal_data.sanitize(odd).count() == odd.count() and personal_data.sanitize(nothing).count() == 0
 
 
