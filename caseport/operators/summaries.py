@@ -54,10 +54,9 @@ def section_case_counts(sections: DataFrame, cases: DataFrame) -> DataFrame:
             .join(per_section, "section_id", "left")
             .select("suite_id", "section_id", F.coalesce("n", F.lit(0)).cast("long").alias("cases")))
     placed = cases.join(sections.select(F.col("id").alias("section_id")), "section_id", "left_semi")
-    found = placed.groupBy("suite_id").agg(F.count(F.lit(1)).alias("cases"))
-    suites = sections.select("suite_id").union(cases.select("suite_id")).distinct()
-    totals = suites.join(found, "suite_id", "left").select(
-        "suite_id", F.lit(None).cast("bigint").alias("section_id"), F.coalesce("cases", F.lit(0)).cast("long").alias("cases"))
+    known = sections.select("suite_id").union(cases.select("suite_id")).withColumn("n", F.lit(0))
+    totals = known.union(placed.select("suite_id", F.lit(1))).groupBy("suite_id").agg(F.sum("n").alias("cases")).select(
+        "suite_id", F.lit(None).cast("bigint").alias("section_id"), "cases")
     return rows.unionByName(totals)
 
 

@@ -1,9 +1,9 @@
 """Replies landed from the source and target services, unwrapped into rows.
 
-Source reads come back in pages of ``{"<entity>": [...], "_links": {"next": ...}}``;
-each page is landed as JSON under an ``offset=<n>`` folder, so Spark's
-partition discovery yields the page offset and the landing order of a row is
-``offset + position in the page``. Target replies are GraphQL-style documents
+Source reads come back in pages of
+``{"offset": <n>, "<entity>": [...], "_links": {"next": ...}}``; each page is
+landed as a line of JSON, and the landing order of a row is ``offset + position
+in the page``. Target replies are GraphQL-style documents
 (``{"data": {"getTests": {"results": [...]}}}``) or issue search pages
 (``{"issues": [...]}``); each is flattened with nested field selection and
 ``posexplode``, never parsed in Python.
@@ -11,6 +11,8 @@ partition discovery yields the page offset and the landing order of a row is
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
@@ -26,7 +28,7 @@ SOURCE_ROW_SCHEMAS = {
 
 
 def page_schema(spark: SparkSession, entity: str, row_ddl: str) -> StructType:
-    """Schema of one landed page: the entity's rows, the next-page link, and the offset folder."""
+    """Schema of one landed page: the entity's rows, the next-page link, and the offset."""
     row = spark.createDataFrame([], row_ddl).schema
     return StructType([StructField(entity, ArrayType(row)),
                        StructField("_links", StructType([StructField("next", StringType())])),
@@ -88,3 +90,17 @@ def flatten_run_steps(runs: DataFrame) -> DataFrame:
     return runs.select("run_id", "execution_key", "test_key", F.posexplode("steps").alias("p", "s")).select(
         "run_id", "execution_key", "test_key", (F.col("p") + 1).cast("int").alias("position"),
         F.col("s.id").alias("step_id"), F.col("s.status").alias("status"))
+
+
+def flatten_snapshot(spark: SparkSession, issues: str, tests: str, runs: str) -> DataFrame:
+    """All records in landed issue pages, test replies and run replies, told apart by ``entity``.
+
+    Entities are ``issue``, ``test``, ``member`` (a test in an execution, however
+    often it ran), ``run`` and ``run_step``; columns that an entity lacks are null.
+    """
+    run_rows = flatten_runs(spark, runs)
+    parts = {"issue": flatten_issues(spark, issues), "test": flatten_tests(spark, tests),
+             "member": run_rows.select("execution_key", "test_key").distinct(),
+             "run": run_rows.drop("steps"), "run_step": flatten_run_steps(run_rows)}
+    return reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True),
+                  [rows.withColumn("entity", F.lit(entity)) for entity, rows in parts.items()])

@@ -63,10 +63,11 @@ def read_logs(spark: SparkSession, path: str) -> DataFrame:
 
 
 # Messages the migration job logs about one case: event, pattern, and the groups that hold the case id and
-# the event's message. Systems are named by one word each; an error may be quoted.
+# the event's message. Systems are named by one word each; an error may be quoted,
+# and bytes after it that could not be decoded are not part of it.
 LOG_EVENTS = (
     ("Created", r"Created \S+ test case\s+([A-Z]+-\d+)\s+for \S+ case\s+(\d+)", 2, 1),
-    ("Processing Error", r"Error processing \S+ case (\d+): '?(.*?)'?$", 1, 2),
+    ("Processing Error", r"Error processing \S+ case (\d+): '?(.*?)'?\uFFFD*$", 1, 2),
     ("Creation Failed", r"Failed to create \S+ test case for \S+ case (\d+)", 1, None),
 )
 CREATION_FAILED_MESSAGE = "target creation failed"

@@ -6,9 +6,11 @@ import pytest
 
 from caseport.plans.folders import folder_move_outbox
 from caseport.plans.migration import migration_outbox
+from caseport.plans.runs import plan_executions
 from caseport.operators.hierarchy import ancestor_chains
 from caseport.operators.mapping import CodeTables
 from caseport.operators.receipts import write_outcomes_by_entity
+from caseport.operators.summaries import section_case_counts
 from caseport.queries import jobs, source
 from caseport.sources.reports import MissingColumnsError, extract_log_events
 from caseport.sources.snapshots import SCHEMAS
@@ -93,8 +95,26 @@ def test_log_messages_of_a_migration_are_recognised(spark):
     # Made-up messages in the wording of the migration job.
     logs = spark.createDataFrame([
         (None, "Created Target test case QAW-7 for Source case 12"), (None, "Error processing Source case 13: 'title'"),
-        (None, "Error processing Source case 14: timed out"), (None, "Failed to create Target test case for Source case 15"),
+        (None, "Error processing Source case 14: timed out"), (None, "Error processing Source case 17: 'no key'\ufffd"), (None, "Failed to create Target test case for Source case 15"),
         (None, "Reading case 16")], "ts timestamp, message string")
     assert {(row.type, row.case_id, row.message) for row in extract_log_events(logs).collect()} == {
-        ("Created", "12", "QAW-7"), ("Processing Error", "13", "title"), ("Processing Error", "14", "timed out"),
+        ("Created", "12", "QAW-7"), ("Processing Error", "13", "title"), ("Processing Error", "14", "timed out"), ("Processing Error", "17", "no key"),
         ("Creation Failed", "15", "target creation failed")}
+
+
+def test_execution_plan_lists_the_status_of_every_step(spark):
+    issues = table(spark, "target_issues", [
+        {"key": "QAW-1", "project": "QAW", "issue_type": "Test Plan", "seq": 1}, {"key": "QAW-2", "project": "QAW", "issue_type": "Test Execution", "seq": 2}])
+    run = {"execution_key": "QAW-2", "status": "TODO", "started_on": datetime(2025, 1, 1)}
+    runs = table(spark, "target_runs", [
+        run | {"run_id": "a", "test_key": "QAW-3", "steps": [("s1", "TODO"), ("s2", "TODO")]}, run | {"run_id": "b", "test_key": "QAW-4"}])
+    found = plan_executions(runs, issues, "PASSED", ["PASSED", "FAILED"]).select("plan_key", "test_key", "run_id", "status", "step_statuses", "mismatch")
+    assert sorted(tuple(row) for row in found.collect()) == [
+        ("QAW-1", "QAW-3", "a", "PASSED", [(1, "s1", "PASSED"), (2, "s2", "FAILED")], False), ("QAW-1", "QAW-4", "b", "PASSED", [], False)]
+
+
+def test_suites_without_placed_cases_have_a_total(spark):
+    sections = table(spark, "sections", [{"id": 1, "suite_id": 10}, {"id": 2, "suite_id": 20}])
+    cases = table(spark, "cases", [{"id": 5, "suite_id": 10, "section_id": 1}, {"id": 6, "suite_id": 30, "section_id": 9}, {"id": 7, "section_id": 1}])
+    totals = section_case_counts(sections, cases).where("section_id is null")
+    assert {(row.suite_id, row.cases) for row in totals.collect()} == {(10, 1), (20, 0), (30, 0), (None, 1)}
