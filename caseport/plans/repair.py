@@ -78,18 +78,18 @@ def reconcile_steps(report: DataFrame, cases: DataFrame, issues: DataFrame, targ
     written = report.sparkSession.read.parquet(path)
     todo = written.where(F.col("final_action") == "Planned").select("target_key", "source_id").distinct()
     return {"report": path,
-            "outbox": write_outbox(repair_outbox(todo, cases, issues, target_tests), out_folder,
+            "outbox": write_outbox(repair_outbox(todo, build_steps(cases), issues, target_tests), out_folder,
                                    "step_repair_outbox", run_ts=run_ts)}
 
 
-def repair_outbox(todo: DataFrame, cases: DataFrame, issues: DataFrame, target_tests: DataFrame) -> DataFrame:
-    """Remove every current step of each listed test, then add the cleaned source steps in order."""
+def repair_outbox(todo: DataFrame, steps: DataFrame, issues: DataFrame, target_tests: DataFrame) -> DataFrame:
+    """Remove every current step of each listed test, then add the cleaned source ``steps`` in order."""
     tests = (todo.join(issues.select(F.col("key").alias("target_key"), "issue_id"), "target_key")
              .join(target_tests.dropDuplicates(["issue_id"]), "issue_id"))
     old = tests.select("target_key", F.posexplode(F.coalesce("steps", F.array())).alias("p", "s"))
     removes = ops(old, "remove_step", F.col("target_key"), F.col("p"), F.to_json(F.struct(F.col("s.id").alias("id"))))
     number = case_number(prefixed_case_id("source_id"))
-    src = todo.select("target_key", number.alias("case_id")).join(build_steps(cases), "case_id")
+    src = todo.select("target_key", number.alias("case_id")).join(steps, "case_id")
     n_old = tests.groupBy("target_key").agg(F.max(F.size("steps")).alias("_n"))
     src = src.join(n_old, "target_key", "left")
     adds = ops(src, "add_step", F.col("target_key"), F.coalesce("_n", F.lit(0)) + F.col("position"),
@@ -97,15 +97,16 @@ def repair_outbox(todo: DataFrame, cases: DataFrame, issues: DataFrame, target_t
     return union_ops([removes, adds])
 
 
-def replace_steps(cases: DataFrame, issues: DataFrame, target_tests: DataFrame) -> DataFrame:
+def replace_steps(steps: DataFrame, issues: DataFrame, target_tests: DataFrame) -> DataFrame:
     """Each test's steps after repair: linked tests with cleaned source steps take those, others keep theirs.
 
-    ``cases`` holds current rows. Applying the result as the new target steps
-    and running again gives the same result.
+    ``steps`` are the cleaned steps of the current cases (:func:`build_steps`).
+    Applying the result as the new target steps and running again gives the
+    same result.
     """
     tests = target_tests.dropDuplicates(["issue_id"]).select("issue_id", "steps")
     link = issues.select("issue_id", ustrip("source_ref").alias("_ref"))
-    new = build_steps(cases).withColumn("_ref", F.concat(F.lit("C"), F.col("case_id").cast("string")))
+    new = steps.withColumn("_ref", F.concat(F.lit("C"), F.col("case_id").cast("string")))
     replaced = (link.join(new, "_ref")
                 .select("issue_id", "position", "action", "data", "result"))
     kept = (tests.join(replaced.select("issue_id").distinct(), "issue_id", "left_anti")
@@ -116,11 +117,11 @@ def replace_steps(cases: DataFrame, issues: DataFrame, target_tests: DataFrame)
     return replaced.join(tests.select("issue_id"), "issue_id", "left_semi").unionByName(kept)
 
 
-def replace_steps_outbox(cases: DataFrame, issues: DataFrame, target_tests: DataFrame) -> DataFrame:
+def replace_steps_outbox(steps: DataFrame, issues: DataFrame, target_tests: DataFrame) -> DataFrame:
     """Writes that turn the target into :func:`replace_steps`: remove old steps, then add new ones."""
     tests = target_tests.dropDuplicates(["issue_id"]).select("issue_id", "steps")
     link = issues.select("issue_id", "key", ustrip("source_ref").alias("_ref"))
-    new = build_steps(cases).withColumn("_ref", F.concat(F.lit("C"), F.col("case_id").cast("string")))
+    new = steps.withColumn("_ref", F.concat(F.lit("C"), F.col("case_id").cast("string")))
     replaced = link.join(new, "_ref").join(tests.select("issue_id"), "issue_id", "left_semi")
     targets = replaced.select("issue_id", "key").distinct().join(tests, "issue_id")
     old = targets.select("key", F.posexplode(F.coalesce("steps", F.array())).alias("p", "s"))

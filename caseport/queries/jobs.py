@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caseport.operators.ordering import latest
-from caseport.operators.steps import step_counts
+from caseport.operators.steps import build_steps, step_counts
 from caseport.plans import folders, migration, repair
 from caseport.plans import runs as run_jobs
 from caseport.plans.sinks import write_outbox
@@ -32,7 +32,7 @@ def migrate_suite(spark: SparkSession, base: str) -> DataFrame:
     """Migration of every suite: report (dead letter and outbox written beside it)."""
     snap = Snapshot(spark, base)
     paths = migration.migrate_suite(latest(snap.sections), latest(snap.cases), snap.mappings, snap.receipts,
-                                    run_folder(spark, "migrate_suite"), ROOT)
+                                    run_folder(spark, "migrate_suite"), ROOT, attachments=snap.attachments)
     return spark.read.parquet(paths["report"])
 
 
@@ -40,14 +40,14 @@ def plan_outbox(spark: SparkSession, base: str) -> DataFrame:
     """Every write that a migration of all suites still plans, as persisted outbox rows."""
     snap = Snapshot(spark, base)
     paths = migration.migrate_suite(latest(snap.sections), latest(snap.cases), snap.mappings, snap.receipts,
-                                    run_folder(spark, "plan_outbox"), ROOT)
+                                    run_folder(spark, "plan_outbox"), ROOT, attachments=snap.attachments)
     return spark.read.parquet(paths["outbox"])
 
 
 def migrate_worklist(spark: SparkSession, base: str) -> DataFrame:
     snap = Snapshot(spark, base)
     paths = migration.migrate_worklist(snap.migration_report, latest(snap.cases), snap.mappings, snap.receipts,
-                                       run_folder(spark, "migrate_worklist"), ROOT)
+                                       run_folder(spark, "migrate_worklist"), ROOT, attachments=snap.attachments)
     return spark.read.parquet(paths["report"]).drop("failure_reason")
 
 
@@ -82,10 +82,10 @@ def reconcile_steps(spark: SparkSession, base: str) -> DataFrame:
 def replace_steps(spark: SparkSession, base: str) -> DataFrame:
     """Target steps after replacing them with the cleaned source steps (outbox written too)."""
     snap = Snapshot(spark, base)
-    cases = latest(snap.cases)
+    steps = stage(build_steps(latest(snap.cases)))
     folder = run_folder(spark, "replace_steps")
-    write_outbox(repair.replace_steps_outbox(cases, snap.target_issues, snap.target_tests), folder)
-    return repair.replace_steps(cases, snap.target_issues, snap.target_tests)
+    write_outbox(repair.replace_steps_outbox(steps, snap.target_issues, snap.target_tests), folder)
+    return repair.replace_steps(steps, snap.target_issues, snap.target_tests)
 
 
 def step_text_drift(spark: SparkSession, base: str) -> DataFrame:

@@ -125,6 +125,12 @@ def build_execution_import(spark: SparkSession, base: str) -> DataFrame:
     return runs.build_execution_import(snap.target_runs, snap.target_issues)
 
 
+def execution_members(spark: SparkSession, base: str) -> DataFrame:
+    """Every test of every execution with its status, ready to be imported in parts of any size."""
+    snap = Snapshot(spark, base)
+    return runs.execution_members(snap.target_runs, snap.target_issues)
+
+
 def align_step_statuses(spark: SparkSession, base: str) -> DataFrame:
     return runs.align_step_statuses(Snapshot(spark, base).target_runs, WANTED_STEP_STATUSES)
 

@@ -9,7 +9,7 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
-OUTPUT_DIR_CONF = "caseport.output.dir"
+OUTPUT_DIR_CONF = "spark.caseport.output.dir"
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
@@ -60,7 +60,7 @@ def unstage(df: DataFrame) -> None:
 
 
 def output_dir(spark: SparkSession) -> str:
-    """Folder for reports and outbox tables: ``caseport.output.dir``, else under the checkpoint folder."""
+    """Folder for reports and outbox tables: ``spark.caseport.output.dir``, else under the checkpoint folder."""
     d = spark.conf.get(OUTPUT_DIR_CONF, None)
     if d:
         return d

@@ -3,10 +3,12 @@
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from caseport.plans.folders import folder_move_outbox
 from caseport.plans.migration import migration_outbox
-from caseport.plans.runs import plan_executions
+from caseport.plans.repair import replace_steps
+from caseport.plans.runs import plan_executions, run_sync_outbox
 from caseport.operators.hierarchy import ancestor_chains
 from caseport.operators.mapping import CodeTables
 from caseport.operators.receipts import write_outcomes_by_entity
@@ -29,7 +31,8 @@ def write(spark, folder, **tables):
 
 
 def test_outbox_holds_only_planned_writes_in_running_order(spark):
-    cases = table(spark, "cases", [{"id": own, "project": "QAW", "title": f"Case {own}", "seq": own} for own in (1, 2, 3, 4)])
+    cases = table(spark, "cases", [{"id": own, "project": "QAW", "title": f"Case {own}", "preconds": "index.php?/attachments/get/7 index.php?/attachments/get/8", "seq": own} for own in (1, 2, 3, 4)])
+    files = table(spark, "attachments", [{"attachment_id": "7", "content": b"x"}, {"attachment_id": "8"}])
     steps = spark.createDataFrame([(own, at, f"do {at}", "", "done") for own in (1, 2, 3, 4) for at in (1, 2)],
                                   "case_id bigint, position int, action string, data string, result string")
     planned = spark.createDataFrame([
@@ -37,9 +40,9 @@ def test_outbox_holds_only_planned_writes_in_running_order(spark):
         (3, "/root/a", "QAW-3", "Success", "Success"), (4, "/root/b", None, "Failed: no title", "Not Attempted")],
         "case_id bigint, folder string, target_key string, export_status string, steps_status string")
     tables = CodeTables(table(spark, "mappings", []))
-    found = migration_outbox(planned, cases, steps, tables).collect()
+    found = migration_outbox(planned, cases, steps, tables, files).collect()
     assert sorted((row.entity_id, row.op_seq, row.kind) for row in found) == [
-        ("C1", 0, "create_issue"), ("C1", 1, "move_test"), ("C1", 2, "add_step"), ("C1", 3, "add_step"),
+        ("C1", 0, "create_issue"), ("C1", 1, "move_test"), ("C1", 2, "add_step"), ("C1", 3, "add_step"), ("C1:7", 1, "upload_attachment"),
         ("QAW-2", 2, "add_step"), ("QAW-2", 3, "add_step"), ("QAW:/root/a", 0, "create_folder")]
 
 
@@ -118,3 +121,23 @@ def test_suites_without_placed_cases_have_a_total(spark):
     cases = table(spark, "cases", [{"id": 5, "suite_id": 10, "section_id": 1}, {"id": 6, "suite_id": 30, "section_id": 9}, {"id": 7, "section_id": 1}])
     totals = section_case_counts(sections, cases).where("section_id is null")
     assert {(row.suite_id, row.cases) for row in totals.collect()} == {(10, 1), (20, 0), (30, 0), (None, 1)}
+
+
+def test_members_of_one_execution_are_records_of_their_own(spark):
+    members = spark.createDataFrame([("QAW-1", "QAW-2", "1", "PASSED", None), ("QAW-1", "QAW-3", None, None, "no mapping")],
+                                    "execution_key string, test_key string, status_id string, status_name string, error string")
+    assert sorted((row.entity_id, row.op_seq, row.kind) for row in run_sync_outbox(members).collect()) == [
+        ("QAW-1:QAW-2", 0, "add_tests"), ("QAW-1:QAW-2", 1, "set_run_status"), ("QAW-1:QAW-3", 0, "add_tests")]
+
+
+def test_replacing_steps_again_changes_nothing(spark):
+    # Made-up steps: one test is linked to a case, one is not.
+    steps = spark.createDataFrame([(1, 1, "Open", "", "Shown"), (1, 2, "Save", "", "Saved")], "case_id bigint, position int, action string, data string, result string")
+    issues = table(spark, "target_issues", [{"issue_id": "10", "key": "T-1", "source_ref": "C1"}, {"issue_id": "20", "key": "T-2"}])
+    tests = table(spark, "target_tests", [{"issue_id": "10", "steps": [("a", "Old", "", "")]}, {"issue_id": "20", "steps": [("b", "Own", "", "")]}])
+    once = replace_steps(steps, issues, tests)
+    rows = sorted(tuple(row) for row in once.collect())
+    assert rows == [("10", 1, "Open", "", "Shown"), ("10", 2, "Save", "", "Saved"), ("20", 1, "Own", "", "")]
+    step = F.struct("position", F.lit("new").alias("id"), "action", "data", "result")
+    again = once.groupBy("issue_id").agg(F.transform(F.array_sort(F.collect_list(step)), lambda own: own.dropFields("position")).alias("steps"))
+    assert sorted(tuple(row) for row in replace_steps(steps, issues, again).collect()) == rows
