@@ -92,27 +92,29 @@ def find_values(documents: DataFrame) -> DataFrame:
     return map_slices(documents.select(*columns), find, schema)
 
 
-def disclosing_terms(documents: DataFrame, beside: DataFrame, threshold: float, support: int) -> DataFrame:
+def disclosing_terms(documents: DataFrame, beside: DataFrame, threshold: float) -> DataFrame:
     """``value`` and ``term`` where the term discloses at least ``threshold`` of the value's information.
 
     With N documents, a value in v of them, a term in t and both side by side in
-    b, the term discloses log(N b / (v t)) of log(N / v). Pairs found in fewer
-    than ``support`` different texts say too little and are left out.
+    b, the value's share is p = v / N, and its estimated share among documents
+    with the term is q = (b + p / 2) / (t + 1 / 2). The term discloses
+    log(q / p) of log(1 / p). The half document that is added follows the corpus,
+    so a single meeting says little among few documents and much among many.
     """
     total = documents.count()
     terms = (documents.select(F.explode(F.array_distinct(split_words(F.lower("text")))).alias("term"))
              .groupBy("term").agg(F.count("*").alias("with_term")))
     # Two steps, so that a value in many documents is summed before it is gathered.
     texts = beside.groupBy("value", "term", "text_key").agg(F.countDistinct("doc_id").alias("copies"))
-    pairs = texts.groupBy("value", "term").agg(F.sum("copies").alias("together"), F.count("*").alias("texts")).where(F.col("texts") >= support)
+    pairs = texts.groupBy("value", "term").agg(F.sum("copies").alias("together"))
     values = beside.groupBy("value", "text_key").agg(F.countDistinct("doc_id").alias("copies")).groupBy("value").agg(F.sum("copies").alias("with_value"))
-    disclosed = F.log(F.lit(total) * F.col("together") / F.col("with_value") / F.col("with_term"))
+    share = F.col("with_value") / total
+    likely = (F.col("together") + share / 2) / (F.col("with_term") + 0.5)
     return (pairs.join(values, "value").join(terms, "term")
-            .where((F.col("with_value") < total) & (disclosed >= threshold * F.log(F.lit(total) / F.col("with_value"))))
-            .select("value", "term"))
+            .where((F.col("with_value") < total) & (likely >= F.pow(share, F.lit(1 - threshold)))).select("value", "term"))
 
 
-def personal_spans(documents: DataFrame, threshold: float = 0.9, support: int = 5) -> DataFrame:
+def personal_spans(documents: DataFrame, threshold: float = 0.9) -> DataFrame:
     """``doc_id``, ``text_key`` and ``spans`` (kind, start, end in code points) of every document.
 
     Spans are ordered by kind, then by start. Null texts are empty; rows that
@@ -121,7 +123,7 @@ def personal_spans(documents: DataFrame, threshold: float = 0.9, support: int =
     """
     found = stage(find_values(documents), "values")
     beside = found.select("doc_id", "text_key", F.inline("beside"))
-    terms = beside.join(disclosing_terms(documents, beside, threshold, support), ["value", "term"])
+    terms = beside.join(disclosing_terms(documents, beside, threshold), ["value", "term"])
     # The words of a document's own text; copies of one text share their rows.
     extra = terms.groupBy("text_key").agg(F.collect_set(F.struct(F.lit("term").alias("kind"), "start", "end")).alias("extra"))
     kinds = F.array(*map(F.lit, KINDS))
@@ -141,13 +143,13 @@ def replace_spans(text: str, spans: list[dict]) -> str:
     return "".join(parts) + text[reached:]
 
 
-def sanitize(documents: DataFrame, threshold: float = 0.9, support: int = 5) -> DataFrame:
+def sanitize(documents: DataFrame, threshold: float = 0.9) -> DataFrame:
     """``documents`` with each personal span replaced by its kind in brackets; all rows and columns stay.
 
     Overlapping spans are replaced together, under the kind of the first. Texts
     without spans, null ones included, are unchanged.
     """
-    spans = personal_spans(documents, threshold, support).where(F.size("spans") > 0).select("text_key", "spans").dropDuplicates(["text_key"])
+    spans = personal_spans(documents, threshold).where(F.size("spans") > 0).select("text_key", "spans").dropDuplicates(["text_key"])
     joined = documents.select(F.struct("*").alias("document"), F.xxhash64("text").alias("text_key")).join(spans, "text_key", "left")
 
     columns = documents.columns

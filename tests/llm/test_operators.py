@@ -209,3 +209,10 @@ def test_term_that_gives_a_value_away_is_replaced(spark):
     rows = [(own, f"note{own} from Zorro a@b.org about things" if own < 8 else f"note{own} from someone about things") for own in range(200)]
     clean = by_id(personal_data.sanitize(spark.createDataFrame(rows, "doc_id bigint, text string")), "text")
     assert clean[3] == "note3 from [TERM] [EMAIL] about things" and clean[50] == rows[50][1]
+
+
+def test_term_beside_a_value_of_one_text_is_replaced(spark):
+    # Made-up people: the name and the address stand in one document only.
+    rows = [(own, "a note from Quixote q@b.org about things" if own == 7 else "a note from someone about things") for own in range(200)]
+    clean = by_id(personal_data.sanitize(spark.createDataFrame(rows, "doc_id bigint, text string")), "text")
+    assert clean[7] == "a note from [TERM] [EMAIL] about things" and clean[8] == rows[8][1]
