@@ -3,33 +3,32 @@
 E-mail addresses, network addresses, payment cards and phone numbers are found
 by form. Terms are found by information: over the whole corpus, the pointwise
 mutual information of a term and a protected value says how much of the value's
-information content the term discloses. A term beside a value that discloses
-more than a threshold is generalised as well.
+information content the term discloses. A term that discloses more than a
+threshold is generalised wherever it stands in a document with that value.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from caseport.llm.batches import WORD, map_slices, split_words
+from caseport.llm.batches import map_slices
 from caseport.session import stage
 
 Span = tuple[str, int, int]
-#: In the order in which spans are listed; ``term`` comes from the corpus.
-KINDS = ("email", "ip", "card", "phone", "term")
 LOCAL_PART = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
 DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 NETWORK_ADDRESS = re.compile(r"(?<![0-9])[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 NOT_DIGITS = re.compile(r"[^0-9]+")
-#: Words on either side of a value that may give it away.
-CONTEXT_WORDS = 5
+#: Terms have no punctuation, so a name is the same term in "Ann's" and "(Ann)".
+TERM = re.compile(r"\w+")
 SPANS = "array<struct<kind: string, start: int, end: int>>"
 
 
@@ -67,51 +66,62 @@ def by_form(text: str) -> list[Span]:
     return found
 
 
-def beside(text: str, spans: list[Span]) -> Iterator[dict]:
-    """The words around each span, with the value that they may give away."""
-    for _, start, end in spans:
-        low, high = max(0, start - 40 * CONTEXT_WORDS), end + 40 * CONTEXT_WORDS
-        before = [word.span() for word in WORD.finditer(text, low, start)][-CONTEXT_WORDS:]
-        after = [word.span() for word in WORD.finditer(text, end, high)][:CONTEXT_WORDS]
-        for first, last in before + after:
-            yield {"value": text[start:end], "term": text[first:last].lower(), "start": first, "end": last}
-
-
 def find_values(documents: DataFrame) -> DataFrame:
-    """``doc_id``, ``text_key`` (hash of the text), ``spans`` found by form, and the words ``beside`` them."""
+    """``doc_id``, ``text_key`` (hash of the text) and ``spans`` found by form; for texts with spans also their ``values`` and ``words``."""
 
     def find(batch: pa.RecordBatch) -> dict:
         texts = [text or "" for text in batch["text"].to_pylist()]
         found = [by_form(text) for text in texts]
         return {"doc_id": batch["doc_id"], "text_key": batch["text_key"],
                 "spans": [[dict(zip(("kind", "start", "end"), span, strict=True)) for span in own] for own in found],
-                "beside": [list(beside(text, own)) for text, own in zip(texts, found, strict=True)]}
+                "values": [list({text[start:end] for _, start, end in own}) for text, own in zip(texts, found, strict=True)],
+                "words": [[{"term": word[0].lower(), "start": word.start(), "end": word.end()} for word in TERM.finditer(text)] if own else []
+                          for text, own in zip(texts, found, strict=True)]}
 
     columns = [F.col("doc_id").cast("long").alias("doc_id"), "text", F.xxhash64("text").alias("text_key")]
-    schema = f"doc_id long, text_key long, spans {SPANS}, beside array<struct<value: string, term: string, start: int, end: int>>"
+    schema = f"doc_id long, text_key long, spans {SPANS}, values array<string>, words array<struct<term: string, start: int, end: int>>"
     return map_slices(documents.select(*columns), find, schema)
 
 
-def disclosing_terms(documents: DataFrame, beside: DataFrame, threshold: float) -> DataFrame:
-    """``value`` and ``term`` where the term discloses at least ``threshold`` of the value's information.
+def count_terms(documents: DataFrame) -> DataFrame:
+    """``term`` and the number of documents ``with_term``."""
+
+    def count(batch: pa.RecordBatch) -> dict:
+        counts = Counter(term for text in batch["text"].to_pylist() for term in {word.lower() for word in set(TERM.findall(text or ""))})
+        return {"term": list(counts), "with_term": list(counts.values())}
+
+    return map_slices(documents.select("text"), count, "term string, with_term long").groupBy("term").agg(F.sum("with_term").alias("with_term"))
+
 
-    With N documents, a value in v of them, a term in t and both side by side in
-    b, the value's share is p = v / N, and its estimated share among documents
-    with the term is q = (b + p / 2) / (t + 1 / 2). The term discloses
-    log(q / p) of log(1 / p). The half document that is added follows the corpus,
-    so a single meeting says little among few documents and much among many.
+def disclosing_terms(documents: DataFrame, found: DataFrame, threshold: float) -> DataFrame:
+    """``text_key`` and the ``terms`` of that text that disclose at least ``threshold`` of the information of a value in it.
+
+    With N documents, a value in v of them, a term in t and both in b, the
+    value's share is p = v / N, and its estimated share among documents with the
+    term is q = (b + p / 2) / (t + 1 / 2). The term discloses log(q / p) of
+    log(1 / p). The half document that is added follows the corpus, so a single
+    meeting says little among few documents and much among many.
     """
     total = documents.count()
-    terms = (documents.select(F.explode(F.array_distinct(split_words(F.lower("text")))).alias("term"))
-             .groupBy("term").agg(F.count("*").alias("with_term")))
-    # Two steps, so that a value in many documents is summed before it is gathered.
-    texts = beside.groupBy("value", "term", "text_key").agg(F.countDistinct("doc_id").alias("copies"))
-    pairs = texts.groupBy("value", "term").agg(F.sum("copies").alias("together"))
-    values = beside.groupBy("value", "text_key").agg(F.countDistinct("doc_id").alias("copies")).groupBy("value").agg(F.sum("copies").alias("with_value"))
+    holders = found.where(F.size("values") > 0)
+    # Values of the same texts are disclosed by the same terms, so one group stands for all of them.
+    values = holders.select("text_key", F.explode("values").alias("value")).groupBy("text_key", "value").agg(F.count("*").alias("copies"))
+    groups = values.groupBy("value").agg(F.sum("copies").alias("with_value"), F.bit_xor(F.xxhash64("text_key")).alias("group"))
+    held = values.join(groups, "value").select("text_key", "group", "with_value").distinct()
+
+    words = (holders.select("text_key", F.explode(F.array_distinct(F.col("words.term"))).alias("term"))
+             .groupBy("text_key", "term").agg(F.count("*").alias("copies")))
+    # No value is in more of a term's documents than all values are, nor rarer than in one document.
+    most = (F.col("with_any") + 0.5) / (F.col("with_term") + 0.5)
+    rare = (words.groupBy("term").agg(F.sum("copies").alias("with_any")).join(count_terms(documents), "term")
+            .where(most >= F.pow(F.lit(1 / max(total, 1)), F.lit(1 - threshold))).select("term", "with_term"))
+    pairs = stage(words.join(rare, "term").join(held, "text_key"), "pairs")
+
     share = F.col("with_value") / total
     likely = (F.col("together") + share / 2) / (F.col("with_term") + 0.5)
-    return (pairs.join(values, "value").join(terms, "term")
-            .where((F.col("with_value") < total) & (likely >= F.pow(share, F.lit(1 - threshold)))).select("value", "term"))
+    disclosed = (pairs.groupBy("group", "with_value", "term", "with_term").agg(F.sum("copies").alias("together"))
+                 .where((F.col("with_value") < total) & (likely >= F.pow(share, F.lit(1 - threshold)))).select("group", "term"))
+    return pairs.join(disclosed, ["group", "term"]).groupBy("text_key").agg(F.collect_set("term").alias("terms"))
 
 
 def personal_spans(documents: DataFrame, threshold: float = 0.9) -> DataFrame:
@@ -122,15 +132,17 @@ def personal_spans(documents: DataFrame, threshold: float = 0.9) -> DataFrame:
     gives no rows; other columns are ignored.
     """
     found = stage(find_values(documents), "values")
-    beside = found.select("doc_id", "text_key", F.inline("beside"))
-    terms = beside.join(disclosing_terms(documents, beside, threshold), ["value", "term"])
-    # The words of a document's own text; copies of one text share their rows.
-    extra = terms.groupBy("text_key").agg(F.collect_set(F.struct(F.lit("term").alias("kind"), "start", "end")).alias("extra"))
-    kinds = F.array(*map(F.lit, KINDS))
-    ranked = F.transform(F.concat("spans", F.coalesce("extra", F.array().cast(SPANS))), lambda span: F.struct(
-        F.array_position(kinds, span["kind"]).alias("rank"), span["start"].alias("start"), span["end"].alias("end"), span["kind"].alias("kind")))
-    ordered = F.transform(F.array_sort(ranked), lambda span: F.struct(span["kind"].alias("kind"), span["start"].alias("start"), span["end"].alias("end")))
-    return found.join(extra, "text_key", "left").select("doc_id", "text_key", ordered.alias("spans"))
+
+    def add(batch: pa.RecordBatch) -> dict:
+        spans = batch["spans"].to_pylist()
+        for own, words, terms in zip(spans, batch["words"].to_pylist(), batch["terms"].to_pylist(), strict=True):
+            terms, inside = set(terms or []), {place for span in own for place in range(span["start"], span["end"])}
+            own += [{"kind": "term", "start": word["start"], "end": word["end"]} for word in words
+                    if word["term"] in terms and not (word["start"] in inside and word["end"] - 1 in inside)]
+        return {"doc_id": batch["doc_id"], "text_key": batch["text_key"], "spans": spans}
+
+    joined = found.join(disclosing_terms(documents, found, threshold), "text_key", "left")
+    return map_slices(joined.select("doc_id", "text_key", "spans", "words", "terms"), add, f"doc_id long, text_key long, spans {SPANS}")
 
 
 def replace_spans(text: str, spans: list[dict]) -> str:

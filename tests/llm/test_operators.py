@@ -216,3 +216,11 @@ def test_term_beside_a_value_of_one_text_is_replaced(spark):
     rows = [(own, "a note from Quixote q@b.org about things" if own == 7 else "a note from someone about things") for own in range(200)]
     clean = by_id(personal_data.sanitize(spark.createDataFrame(rows, "doc_id bigint, text string")), "text")
     assert clean[7] == "a note from [TERM] [EMAIL] about things" and clean[8] == rows[8][1]
+
+
+def test_disclosing_term_is_replaced_everywhere_in_documents_with_the_value(spark):
+    # Made-up people: the name also stands far from the address, with other punctuation.
+    far = " and so on" * 60
+    rows = [(own, f"Quixote writes{far} to q@b.org{far} (Quixote's note)" if own < 6 else f"someone writes{far} to a note") for own in range(200)]
+    clean = by_id(personal_data.sanitize(spark.createDataFrame(rows, "doc_id bigint, text string")), "text")
+    assert clean[3].startswith("[TERM] writes and") and "to [EMAIL] and" in clean[3] and clean[3].endswith("([TERM]'[TERM] note)") and clean[50] == rows[50][1]
