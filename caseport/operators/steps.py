@@ -38,8 +38,8 @@ def _kept() -> Column:
     return (F.col("action") != "") | (F.col("result") != "")
 
 
-def build_steps(cases: DataFrame) -> DataFrame:
-    """Target steps of every case: empty steps dropped, empty actions filled, order kept.
+def numbered_steps(cases: DataFrame) -> DataFrame:
+    """Cleaned non-empty steps with their place in the stored array (``pos``) and among the kept ones (``position``).
 
     A step's new position is the running count of kept steps of its case, taken
     by a window before the empty steps are dropped, so each step is cleaned
@@ -49,9 +49,14 @@ def build_steps(cases: DataFrame) -> DataFrame:
     """
     e = exploded_steps(cases).withColumn("kept", _kept())
     running = Window.partitionBy("case_id").orderBy("pos").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    numbered = e.select("case_id", "kept", "action", "result",
+    numbered = e.select("case_id", "pos", "kept", "action", "result",
                         F.sum(F.col("kept").cast("int")).over(running).cast("int").alias("position"))
-    return numbered.where(F.col("kept")).select(
+    return numbered.where(F.col("kept")).drop("kept")
+
+
+def build_steps(cases: DataFrame) -> DataFrame:
+    """Target steps of every case: empty steps dropped, empty actions filled, order kept."""
+    return numbered_steps(cases).select(
         "case_id", "position",
         F.when(F.col("action") == "", F.lit(EMPTY_ACTION)).otherwise(F.col("action")).alias("action"),
         F.lit("").alias("data"), "result")
@@ -122,6 +127,18 @@ def attach_step_files(cases: DataFrame, attachments: DataFrame) -> DataFrame:
         F.count_if(F.col("ok").isNull()).cast("int").alias("missing"))
 
 
+def step_files(cases: DataFrame, attachments: DataFrame) -> DataFrame:
+    """One upload per target step and usable file that it links, with the file's ``places`` (from 1) among the step's files.
+
+    ``position`` is that of :func:`build_steps`; only cases with such files are cleaned for it.
+    """
+    files = (attach_step_files(cases, attachments).select("case_id", F.col("position").alias("pos"), F.posexplode("files").alias("i", "attachment_id"))
+             .groupBy("case_id", "pos", "attachment_id").agg(F.sort_array(F.collect_list(F.col("i") + 1)).alias("places")))
+    linking = cases.join(files.select(F.col("case_id").alias("id")).distinct(), "id", "left_semi")
+    return files.join(numbered_steps(linking).select("case_id", "pos", "position"), ["case_id", "pos"]).select(
+        "case_id", "position", "attachment_id", F.concat("attachment_id", F.lit(".png")).alias("upload_name"), "places")
+
+
 def precondition_files(cases: DataFrame, attachments: DataFrame) -> DataFrame:
     """One upload per distinct (case, usable file) linked from preconditions."""
     refs = cases.select(F.col("id").alias("case_id"),

@@ -1,5 +1,6 @@
 """Jobs on small made-up tables with literal expected rows."""
 
+import json
 from datetime import datetime
 
 import pytest
@@ -12,6 +13,7 @@ from caseport.plans.runs import plan_executions, run_sync_outbox
 from caseport.operators.hierarchy import ancestor_chains
 from caseport.operators.mapping import CodeTables
 from caseport.operators.receipts import write_outcomes_by_entity
+from caseport.operators.steps import build_steps
 from caseport.operators.summaries import section_case_counts
 from caseport.queries import jobs, source
 from caseport.sources.reports import MissingColumnsError, extract_log_events
@@ -46,6 +48,19 @@ def test_outbox_holds_only_planned_writes_in_running_order(spark):
         ("QAW-2", 2, "add_step"), ("QAW-2", 3, "add_step"), ("QAW:/root/a", 0, "create_folder")]
 
 
+def test_files_of_planned_steps_are_uploaded_with_their_step(spark):
+    link = "index.php?/attachments/get/"
+    stored = [("", ""), (f"see {link}7 {link}8", f"{link}9 {link}7"), (f"then {link}7", "")]
+    cases = table(spark, "cases", [{"id": own, "project": "QAW", "title": f"Case {own}", "steps": stored, "seq": own} for own in (1, 2, 3)])
+    files = table(spark, "attachments", [{"attachment_id": "7", "content": b"x"}, {"attachment_id": "8"}, {"attachment_id": "9", "content": b"y"}])
+    planned = spark.createDataFrame([
+        (1, "/root/a", None, "Planned", "Planned"), (2, "/root/a", "QAW-2", "Success", "Planned"), (3, "/root/a", "QAW-3", "Success", "Success")],
+        "case_id bigint, folder string, target_key string, export_status string, steps_status string")
+    found = migration_outbox(planned, cases, build_steps(cases), CodeTables(table(spark, "mappings", [])), files).where("kind = 'upload_attachment'").collect()
+    assert sorted((row.entity_id, row.op_seq, json.loads(row.payload)["places"]) for row in found) == [
+        ("C1:7", 2, [1, 3]), ("C1:7", 3, [1]), ("C1:9", 2, [2]), ("QAW-2:7", 2, [1, 3]), ("QAW-2:7", 3, [1]), ("QAW-2:9", 2, [2])]
+
+
 def test_record_wanted_in_two_folders_moves_once_to_the_last(spark):
     needed = spark.createDataFrame([("QAW-1", "/a", 1), ("QAW-1", "/b", 2), ("QAW-2", "/b", 3)], "target_key string, folder string, seq bigint")
     found = {(row.kind, row.entity_id, row.payload) for row in folder_move_outbox(needed).collect()}
