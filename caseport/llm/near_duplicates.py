@@ -33,15 +33,16 @@ class MinHash:
     """``bands`` bands of ``rows`` minima each.
 
     A pair at the similarity 0.75 misses all 50 bands of 5 with a probability of
-    1.3e-6. Signatures of such a pair agree by less than ``agreement`` in 0.5 %
-    of cases; that test only saves work among members that no hub has linked.
+    1.3e-6. Signatures of such a pair agree by less than ``agreement`` with a
+    probability of 7e-8; that test only saves work among members that no hub
+    has linked, and the full shingle sets decide on the rest.
     """
 
     shingle_words: int = 5
     percent: int = 75
     bands: int = 50
     rows: int = 5
-    agreement: float = 0.68
+    agreement: float = 0.6
 
 
 def shingles(text: str | None, size: int) -> np.ndarray:

@@ -82,6 +82,15 @@ def test_near_copies_are_grouped_as_all_pairs_would_group_them(spark, documents,
     assert near(nothing).count() == 0
 
 
+def test_pair_whose_signatures_agree_little_is_still_checked(spark):
+    # Made-up signatures that agree in 160 of 250 places.
+    one = np.arange(250, dtype=np.uint32)
+    other = np.where(one < 160, one, one + 1000).astype(np.uint32)
+    nodes = spark.createDataFrame([(1, bytearray(one.tobytes())), (2, bytearray(other.tobytes()))], "node bigint, minima binary")
+    how, apart = near_duplicates.MinHash(), spark.createDataFrame([], "node bigint, component bigint")
+    assert [tuple(row) for row in near_duplicates.pairs_across(near_duplicates.bucket_members(nodes, how), nodes, apart, how).collect()] == [(1, 2)]
+
+
 def test_components_of_a_long_chain(spark):
     chain = spark.createDataFrame([(own, own + 1) for own in range(1, 40)] + [(50, 51)], "u bigint, v bigint")
     found = {row.node: row.component for row in near_duplicates.connected_components(chain).collect()}
