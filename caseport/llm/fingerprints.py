@@ -2,7 +2,8 @@
 
 Every run of ``gram`` words is hashed, and of each ``window`` neighbouring
 hashes the smallest is kept with its place, the rightmost of equal ones. Texts
-that share ``gram + window - 1`` words in a row therefore share a hash.
+that share ``gram + window - 1`` words in a row therefore share a hash. In
+scripts written without spaces each character counts as a word.
 """
 
 from __future__ import annotations
@@ -12,8 +13,11 @@ from pyspark.sql import functions as F
 
 from caseport.llm.batches import let, split_words
 
-GRAM_WORDS = 5
-WINDOW_GRAMS = 8
+GRAM_WORDS = 3
+WINDOW_GRAMS = 4
+#: Thai, Lao, Burmese, Khmer, Japanese and Chinese characters; the range before && rules out most others at once.
+UNSPACED = (r"[\x{E00}-\x{3FFFF}&&[\x{E00}-\x{EFF}\x{1000}-\x{109F}\x{1780}-\x{17FF}\x{3040}-\x{30FF}"
+            r"\x{3400}-\x{4DBF}\x{4E00}-\x{9FFF}\x{F900}-\x{FAFF}\x{20000}-\x{3FFFF}]]")
 #: Low bits of a packed hash, for its place; texts of up to 2**28 words have distinct places.
 PLACE_BITS = 28
 HASH_BITS = 35
@@ -39,7 +43,8 @@ def winnow(text: Column, gram: int = GRAM_WORDS, window: int = WINDOW_GRAMS) ->
         return F.array_distinct(F.transform(starts, lambda start: F.least(
             F.get(grams, start), *(F.get(grams, start + i) for i in range(window)))))
 
-    chosen = let(let(F.transform(split_words(text), lambda word: F.xxhash64(word)), packed), smallest)
+    words = split_words(F.regexp_replace(text, UNSPACED, " $0 "))
+    chosen = let(let(F.transform(words, lambda word: F.xxhash64(word)), packed), smallest)
     marks = F.transform(chosen, lambda own: F.struct(
         F.shiftright(own, PLACE_BITS).alias("hash"), (F.lit(last_place) - own.bitwiseAND(last_place)).cast("int").alias("place")))
     return F.when(F.size(split_words(text)) > 0, marks).otherwise(F.array().cast("array<struct<hash: bigint, place: int>>"))

@@ -153,6 +153,12 @@ def test_shared_passages_share_a_fingerprint(spark):
     assert found[0] > 0 and found[1] == 1
 
 
+def test_short_and_unspaced_passages_share_a_fingerprint(spark):
+    pair = spark.createDataFrame([("a b c d e f g h", "x y a b c d e f z"), ("我們今天在公園裡散步", "他說今天在公園裡見面"), ("我們今天", "他說再見")], "one string, other string")
+    found = [row[0] for row in pair.select(fingerprints.likeness(fingerprints.winnow(F.col("one")), fingerprints.winnow(F.col("other")))).collect()]
+    assert found[0] > 0 and found[1] > 0 and found[2] == 0
+
+
 @pytest.mark.parametrize("batches", [1, 7])
 def test_repeated_lines_stay_in_the_first_document(documents, texts, odd, nothing, batches):
     found = line_dedup.drop_repeated_lines(documents, batches=batches)
