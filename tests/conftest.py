@@ -1,14 +1,7 @@
-import os
-
 import pytest
 from pyspark.sql import SparkSession
 
 
-def data_dir(scale: str) -> str:
-    """Folder of one test data scale (``sf0.001``, ``sf0.01``, ``odd`` ...) under TEST_DATA_DIR."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
-
-
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     scratch = tmp_path_factory.mktemp("spark")

@@ -3,7 +3,7 @@
 import pytest
 
 from caseport.queries import jobs, source, sql_statements, target
-from conftest import data_dir
+from datasets import data_dir
 from oracle import diff
 
 REPORTS = {name: getattr(mod, name) for mod in (source, target, jobs)
