@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caseport.llm import fingerprints, line_dedup, near_duplicates, packing, personal_data, pieces, quality_rules, secret_scan, toxicity
+from caseport.llm import (alignment, exact_duplicates, fingerprints, line_dedup, near_duplicates, packing, personal_data, pieces, quality_rules,
+                          secret_scan, toxicity)
 from caseport.llm.batches import read_table
 from caseport.session import stage
 
@@ -89,3 +90,13 @@ def personal_data_found(spark: SparkSession, folder: str) -> DataFrame:
     """The personal data in every document, and the terms that give it away."""
     found = personal_data.personal_spans(read_table(spark, folder, "documents"))
     return found.select("doc_id", *counted(F.col("spans"), ["email", "ip", "card", "phone"]))
+
+
+def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """The document that stays for each text, and how many documents hold it."""
+    return exact_duplicates.mark_duplicates(read_table(spark, folder, "documents"))
+
+
+def token_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How two tokenizers' tokens meet in every document, and how usual its token pairs are in the corpus."""
+    return alignment.align_tokenizers(read_table(spark, folder, "documents"))
