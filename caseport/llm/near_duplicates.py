@@ -5,14 +5,15 @@ signature of universal hash minima. Signatures that agree in a whole band share
 a bucket. In every bucket the member with the most bucket neighbours is the hub
 (usually the original that others were copied from), and the others are
 compared with it, so a group of n copies costs n comparisons. Members that stay
-apart after that are compared across components, in blocks of bounded size.
-Every link is confirmed on the full shingle sets; linked sets are gathered by
-alternating large-star and small-star steps.
+apart after that meet in blocks of bounded size, which give one link for each two
+components that they join. Every link is confirmed on the full shingle sets;
+linked sets are gathered by alternating large-star and small-star steps.
 """
 
 from __future__ import annotations
 
 import hashlib
+import itertools
 from dataclasses import dataclass
 
 import numpy as np
@@ -24,25 +25,21 @@ from caseport.llm.batches import LOWER_CASE, WORD, WordHashes, map_slices, mix,
 from caseport.session import stage
 
 WORD_HASHES = WordHashes()
-#: Members of a bucket that one block holds at most, on average.
-BLOCK_ROWS = 1024
+#: Shingles of a bucket's members that one block holds, on average.
+BLOCK_SHINGLES = 1 << 19
 
 
 @dataclass(frozen=True)
 class MinHash:
     """``bands`` bands of ``rows`` minima each.
 
-    A pair at the similarity 0.75 misses all 50 bands of 5 with a probability of
-    1.3e-6. Signatures of such a pair agree by less than ``agreement`` with a
-    probability of 7e-8; that test only saves work among members that no hub
-    has linked, and the full shingle sets decide on the rest.
+    A pair at the similarity 0.75 misses all 50 bands of 5 with a probability of 1.3e-6.
     """
 
     shingle_words: int = 5
     percent: int = 75
     bands: int = 50
     rows: int = 5
-    agreement: float = 0.6
 
 
 def shingles(text: str | None, size: int) -> np.ndarray:
@@ -72,17 +69,17 @@ def minima(values: np.ndarray, count: int) -> np.ndarray:
 
 
 def describe_sets(documents: DataFrame, how: MinHash) -> DataFrame:
-    """``doc_id``, ``n_shingles``, a digest of the shingle set, and its ``minima``."""
+    """``doc_id``, ``text_hash``, ``n_shingles``, a digest of the shingle set, and its ``minima``."""
 
     def describe(batch: pa.RecordBatch) -> dict:
         sets = [shingles(text, how.shingle_words) for text in batch["text"].to_pylist()]
         return {
-            "doc_id": batch["doc_id"], "n_shingles": [len(own) for own in sets],
+            "doc_id": batch["doc_id"], "text_hash": batch["text_hash"], "n_shingles": [len(own) for own in sets],
             "set_hash": [hashlib.blake2b(own.tobytes(), digest_size=16).digest() for own in sets],
             "minima": [minima(own, how.bands * how.rows).tobytes() if len(own) else None for own in sets]}
 
-    schema = "doc_id long, n_shingles long, set_hash binary, minima binary"
-    return map_slices(documents.select(F.col("doc_id").cast("long"), "text"), describe, schema)
+    schema = "doc_id long, text_hash long, n_shingles long, set_hash binary, minima binary"
+    return map_slices(documents.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("text_hash")), describe, schema)
 
 
 def band_keys(signatures: np.ndarray, how: MinHash) -> np.ndarray:
@@ -119,56 +116,75 @@ def hub_pairs(members: DataFrame) -> DataFrame:
     return pairs.select(F.least("node", "hub").alias("u"), F.greatest("node", "hub").alias("v")).distinct()
 
 
-def pairs_across(members: DataFrame, nodes: DataFrame, found: DataFrame, how: MinHash) -> DataFrame:
-    """Pairs in one bucket but not in one component of ``found`` whose signatures agree enough.
+def shingle_sets(documents: DataFrame, ids: DataFrame, how: MinHash) -> DataFrame:
+    """``node`` and its whole set (64-bit hashes, sorted) for the documents among ``ids``."""
 
-    A bucket is dealt out in blocks, and each pair of blocks is compared in one
-    array operation. A pair is given once, for the first band that it shares.
+    def build(batch: pa.RecordBatch) -> dict:
+        return {"node": batch["doc_id"], "own": [shingles(text, how.shingle_words).tobytes() for text in batch["text"].to_pylist()]}
+
+    return map_slices(only_ids(documents.select(F.col("doc_id").cast("long"), "text"), "doc_id", ids), build, "node long, own binary")
+
+
+def joining_links(component: np.ndarray, side: np.ndarray, sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
+    """Pairs of places whose sets are similar, one for each two components that they join.
+
+    Members of different sides are compared, or all where there is one side.
+    Two members of one component never are, so only those outside the largest
+    component are compared with the rest.
+    """
+    component = np.unique(component, return_inverse=True)[1]
+    outside = np.flatnonzero(component != np.bincount(component).argmax())
+    sizes = np.array([len(own) for own in sets])
+    starts = np.cumsum(sizes) - sizes
+    shingle = np.unique(np.concatenate(sets), return_inverse=True)[1]
+    held, waiting, links = np.zeros(shingle.max() + 1, np.int32), np.ones(len(sets), bool), []
+    two_sides = side.min() != side.max()
+    for at in outside.tolist():
+        waiting[at] = False
+        others = waiting & (component != component[at]) & (100 * np.minimum(sizes, sizes[at]) >= percent * np.maximum(sizes, sizes[at]))
+        if two_sides:
+            others &= side != side[at]
+        if not others.any():
+            continue
+        own = shingle[starts[at]:starts[at] + sizes[at]]
+        held[own] = 1
+        both = np.add.reduceat(held[shingle], starts)
+        held[own] = 0
+        for other in np.flatnonzero(others & (100 * both >= percent * (sizes + sizes[at] - both))).tolist():
+            if component[other] != component[at]:
+                links.append((at, other))
+                component[component == component[other]] = component[at]
+    return links
+
+
+def links_across(members: DataFrame, nodes: DataFrame, found: DataFrame, documents: DataFrame, how: MinHash) -> DataFrame:
+    """Links between members of one bucket that are in different components of ``found``.
+
+    ``nodes`` has the ``n_shingles`` of each node. A bucket is dealt out in
+    blocks, and each pair of blocks is compared in one task, which returns fewer
+    links than the blocks have members.
     """
-    labelled = members.join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    mixed = labelled.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
-    labelled = stage(labelled.join(mixed.select("bucket"), "bucket", "left_semi"), "buckets")
-    signatures = only_ids(nodes, "node", labelled.select("node").distinct())
-
-    blocks = F.ceil(F.col("size") / BLOCK_ROWS).cast("int")
-    own = F.pmod(F.xxhash64("node"), blocks).cast("int")
-    other = F.explode(F.sequence(F.lit(0), blocks - 1))
-    rows = (labelled.withColumn("own", own).withColumn("other", other).join(signatures, "node")
-            .withColumns({"first": F.least("own", "other"), "second": F.greatest("own", "other")})
-            .select("bucket", "first", "second", "own", "node", "component", "minima"))
-
-    def compare(group: dict) -> tuple[np.ndarray, np.ndarray]:
-        side, node, component, bucket = (group[name] for name in ("own", "node", "component", "bucket"))
-        signature = np.frombuffer(b"".join(group["minima"]), np.uint32).reshape(len(node), -1)
-        keys = band_keys(signature, how)
-        us, vs = [], []
-        for at in np.flatnonzero(side == group["first"][0]):
-            apart = component != component[at]
-            apart &= (side == group["second"][0]) if group["first"][0] != group["second"][0] else node > node[at]
-            others = np.flatnonzero(apart)
-            others = others[(signature[others] == signature[at]).mean(axis=1) >= how.agreement]
-            shared = keys[others] == keys[at]
-            others = others[keys[at][shared.argmax(axis=1)] == bucket[0]] if len(others) else others
-            us.append(np.full(len(others), node[at]))
-            vs.append(node[others])
-        return np.concatenate(us or [node[:0]]), np.concatenate(vs or [node[:0]])
+    labelled = members.join(found, "node", "left").withColumn("component", F.coalesce("component", "node")).join(nodes.select("node", "n_shingles"), "node")
+    mixed = labelled.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.sum("n_shingles").alias("total")).where("low != high")
+    labelled = stage(labelled.join(mixed.select("bucket", F.ceil(F.col("total") / BLOCK_SHINGLES).cast("int").alias("blocks")), "bucket"), "buckets")
+    sets = stage(shingle_sets(documents, labelled.select(F.col("node").alias("doc_id")).distinct(), how), "sets")
 
+    own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
+    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     names = ["bucket", "first", "second"]
+    rows = (labelled.withColumn("side", own).withColumn("other", other).join(sets, "node")
+            .withColumns({"first": F.least("side", "other"), "second": F.greatest("side", "other")})
+            .select(*names, "side", "node", "component", "own"))
+
+    def compare(rows: list[dict]) -> pa.RecordBatch:
+        node, component, side = (np.array([row[name] for row in rows]) for name in ("node", "component", "side"))
+        links = np.array(joining_links(component, side, [np.frombuffer(row["own"], np.uint64) for row in rows], how.percent), np.int64).reshape(-1, 2)
+        return pa.RecordBatch.from_pydict({"u": node[links].min(axis=1), "v": node[links].max(axis=1)})
 
     def run(batches):
-        held: dict = {}
-        for batch in batches:
-            new = {name: batch[name].to_numpy(zero_copy_only=False) for name in batch.schema.names}
-            held = {name: np.concatenate([held[name], new[name]]) for name in new} if held else new
-            changes = np.any([np.diff(held[name]) != 0 for name in names], axis=0)
-            *whole, last = np.split(np.arange(len(held["node"])), np.flatnonzero(changes) + 1)
-            for rows in whole:
-                u, v = compare({name: values[rows] for name, values in held.items()})
-                yield pa.RecordBatch.from_pydict({"u": np.minimum(u, v), "v": np.maximum(u, v)})
-            held = {name: values[last] for name, values in held.items()}
-        if held:
-            u, v = compare(held)
-            yield pa.RecordBatch.from_pydict({"u": np.minimum(u, v), "v": np.maximum(u, v)})
+        every = (row for batch in batches for start in range(0, batch.num_rows, 256) for row in batch.slice(start, 256).to_pylist())
+        for _, block in itertools.groupby(every, key=lambda row: [row[name] for name in names]):
+            yield compare(list(block))
 
     return rows.repartition(*names).sortWithinPartitions(*names).mapInArrow(run, "u long, v long")
 
@@ -177,12 +193,7 @@ def confirmed(pairs: DataFrame, documents: DataFrame, how: MinHash) -> DataFrame
     """The pairs of document ids whose full shingle sets are similar enough."""
     pairs = stage(pairs, "pairs")
     ids = pairs.select(F.col("u").alias("doc_id")).union(pairs.select("v")).distinct()
-
-    def build(batch: pa.RecordBatch) -> dict:
-        return {"node": batch["doc_id"], "own": [shingles(text, how.shingle_words).tobytes() for text in batch["text"].to_pylist()]}
-
-    texts = only_ids(documents.select(F.col("doc_id").cast("long"), "text"), "doc_id", ids)
-    sets = stage(map_slices(texts, build, "node long, own binary"), "sets")
+    sets = stage(shingle_sets(documents, ids, how), "sets")
 
     def compare(batch: pa.RecordBatch) -> dict:
         kept = []
@@ -229,24 +240,23 @@ def near_duplicates(documents: DataFrame, how: MinHash = MinHash()) -> DataFrame
     """Group the near copies among ``documents`` (``doc_id``, ``text``).
 
     Returns a row per document: ``doc_id``, ``n_shingles``, ``component_id``
-    (the smallest id that links lead to) and ``kept`` (the document with that
-    id). Texts without words and rows without an id are linked with nothing and
+    (the smallest id that links lead to), ``text_hash`` (to tell rows that share
+    an id apart) and ``kept`` (the document with the component's id). Texts without words and rows without an id are linked with nothing and
     kept. Repeated rows get equal results; an empty table gives no rows; other
     columns are ignored.
     """
     table = stage(describe_sets(documents, how), "signatures")
     with_words = table.where("n_shingles > 0 and doc_id is not null")
-    nodes = stage(with_words.groupBy("set_hash").agg(F.min("doc_id").alias("node"), F.min("minima").alias("minima")), "nodes")
-    signatures = nodes.select("node", "minima")
-
-    members = stage(bucket_members(signatures, how), "buckets")
+    nodes = stage(with_words.groupBy("set_hash").agg(
+        F.min("doc_id").alias("node"), F.min("minima").alias("minima"), F.min("n_shingles").alias("n_shingles")), "nodes")
+    members = stage(bucket_members(nodes.select("node", "minima"), how), "buckets")
     links = stage(confirmed(hub_pairs(members), documents, how), "links")
-    further = stage(confirmed(pairs_across(members, signatures, connected_components(links), how), documents, how), "links")
+    further = stage(links_across(members, nodes, connected_components(links), documents, how), "links")
     found = connected_components(links.union(further))
 
     labels = nodes.select("set_hash", "node").join(found, "node", "left").select(
         F.col("set_hash"), F.coalesce("component", "node").alias("component_id"))
-    in_groups = with_words.select("doc_id", "n_shingles", "set_hash").join(labels, "set_hash")
+    in_groups = with_words.select("doc_id", "text_hash", "n_shingles", "set_hash").join(labels, "set_hash")
     alone = table.where("n_shingles = 0 or doc_id is null").withColumn("component_id", F.col("doc_id"))
-    columns = ["doc_id", "n_shingles", "component_id"]
+    columns = ["doc_id", "n_shingles", "component_id", "text_hash"]
     return in_groups.select(*columns).union(alone.select(*columns)).withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))

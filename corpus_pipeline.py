@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from caseport.llm import line_dedup, near_duplicates, packing, personal_data, quality_rules
 from caseport.llm.batches import only_ids, read_table
@@ -23,8 +24,9 @@ def new_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def single_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near copies."""
-    dropped = near_duplicates.near_duplicates(docs).where("not kept").select("doc_id").distinct()
-    return only_ids(docs, "doc_id", dropped, "left_anti")
+    row = F.struct(F.col("doc_id").cast("long"), "text_hash").alias("row")  # an id alone could name two texts
+    dropped = near_duplicates.near_duplicates(docs).where("not kept").select(row).distinct()
+    return only_ids(docs.withColumn("text_hash", F.xxhash64("text")).withColumn("row", row), "row", dropped, "left_anti").select(*docs.columns)
 
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

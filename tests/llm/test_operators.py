@@ -82,13 +82,21 @@ def test_near_copies_are_grouped_as_all_pairs_would_group_them(spark, documents,
     assert near(nothing).count() == 0
 
 
-def test_pair_whose_signatures_agree_little_is_still_checked(spark):
-    # Made-up signatures that agree in 160 of 250 places.
-    one = np.arange(250, dtype=np.uint32)
-    other = np.where(one < 160, one, one + 1000).astype(np.uint32)
-    nodes = spark.createDataFrame([(1, bytearray(one.tobytes())), (2, bytearray(other.tobytes()))], "node bigint, minima binary")
-    how, apart = near_duplicates.MinHash(), spark.createDataFrame([], "node bigint, component bigint")
-    assert [tuple(row) for row in near_duplicates.pairs_across(near_duplicates.bucket_members(nodes, how), nodes, apart, how).collect()] == [(1, 2)]
+@pytest.mark.parametrize("block_shingles", [1 << 19, 300])
+def test_links_across_components_join_all_that_are_similar(spark, monkeypatch, block_shingles):
+    # One bucket with several families; the signatures that put them there play no further part.
+    monkeypatch.setattr(near_duplicates, "BLOCK_SHINGLES", block_shingles)
+    texts = copies(8)
+    documents = spark.createDataFrame(list(texts.items()), "doc_id bigint, text string")
+    component, size = plain.components(texts)
+    members = spark.createDataFrame([(7, own, len(texts)) for own in texts], "bucket bigint, node bigint, size bigint")
+    nodes = spark.createDataFrame(list(size.items()), "node bigint, n_shingles bigint")
+    apart = spark.createDataFrame([], "node bigint, component bigint")
+    links = near_duplicates.links_across(members, nodes, apart, documents, near_duplicates.MinHash()).cache()
+    found = {row.node: row.component for row in near_duplicates.connected_components(links).collect()}
+    assert {own: found.get(own, own) for own in texts} == component
+    if block_shingles > 300:
+        assert links.count() == len(texts) - len(set(component.values()))
 
 
 def test_components_of_a_long_chain(spark):
