@@ -24,9 +24,10 @@ def new_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def single_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near copies."""
-    row = F.struct(F.col("doc_id").cast("long"), "text_hash").alias("row")  # an id alone could name two texts
-    dropped = near_duplicates.near_duplicates(docs).where("not kept").select(row).distinct()
-    return only_ids(docs.withColumn("text_hash", F.xxhash64("text")).withColumn("row", row), "row", dropped, "left_anti").select(*docs.columns)
+    # An id alone could name two texts, of which one is a copy.
+    dropped = near_duplicates.near_duplicates(docs).where("not kept").select(F.col("doc_id").alias("dropped_id"), "text_hash").distinct()
+    same = docs["doc_id"].cast("long").eqNullSafe(dropped["dropped_id"]) & (F.xxhash64(docs["text"]) == dropped["text_hash"])
+    return docs.join(dropped, same, "left_anti")
 
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
