@@ -18,16 +18,21 @@ ERRORS_TYPE = "array<struct<message:string>>"
 
 
 def reply_fields(body: Column) -> dict[str, Column]:
-    """Expressions describing a reply body: data, errors, key."""
+    """Expressions describing a reply body: data, the folder made, errors, key."""
     v = F.try_parse_json(body)
-    data = F.try_variant_get(v, "$.data", "variant")
+
+    def present(path: str) -> Column:
+        found = F.try_variant_get(v, path, "variant")
+        return found.isNotNull() & ~F.coalesce(F.is_variant_null(found), F.lit(False))
+
     errors = F.try_variant_get(v, "$.errors", ERRORS_TYPE)
     has_errors = F.coalesce(F.size(errors), F.lit(0)) > 0
     already = F.coalesce(F.exists(errors, lambda e: F.lower(e.getField("message")).contains("already exists")),
                          F.lit(False))
     first_already = F.get(F.filter(errors, lambda e: F.lower(e.getField("message")).contains("already exists")), 0)
     return {
-        "has_data": data.isNotNull() & ~F.coalesce(F.is_variant_null(data), F.lit(False)),
+        "has_data": present("$.data"),
+        "has_folder": present("$.data.createFolder"),
         "has_errors": has_errors,
         "already_exists": already,
         "already_message": first_already.getField("message"),

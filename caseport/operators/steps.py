@@ -56,10 +56,15 @@ def numbered_steps(cases: DataFrame) -> DataFrame:
 
 def build_steps(cases: DataFrame) -> DataFrame:
     """Target steps of every case: empty steps dropped, empty actions filled, order kept."""
-    return numbered_steps(cases).select(
+    return target_steps(numbered_steps(cases))
+
+
+def target_steps(numbered: DataFrame, *more: str) -> DataFrame:
+    """Steps of :func:`numbered_steps` as the target takes them, with the columns ``more``."""
+    return numbered.select(
         "case_id", "position",
         F.when(F.col("action") == "", F.lit(EMPTY_ACTION)).otherwise(F.col("action")).alias("action"),
-        F.lit("").alias("data"), "result")
+        F.lit("").alias("data"), "result", *more)
 
 
 def step_counts(cases: DataFrame) -> DataFrame:
@@ -127,16 +132,9 @@ def attach_step_files(cases: DataFrame, attachments: DataFrame) -> DataFrame:
         F.count_if(F.col("ok").isNull()).cast("int").alias("missing"))
 
 
-def step_files(cases: DataFrame, attachments: DataFrame) -> DataFrame:
-    """One upload per target step and usable file that it links, with the file's ``places`` (from 1) among the step's files.
-
-    ``position`` is that of :func:`build_steps`; only cases with such files are cleaned for it.
-    """
-    files = (attach_step_files(cases, attachments).select("case_id", F.col("position").alias("pos"), F.posexplode("files").alias("i", "attachment_id"))
-             .groupBy("case_id", "pos", "attachment_id").agg(F.sort_array(F.collect_list(F.col("i") + 1)).alias("places")))
-    linking = cases.join(files.select(F.col("case_id").alias("id")).distinct(), "id", "left_semi")
-    return files.join(numbered_steps(linking).select("case_id", "pos", "position"), ["case_id", "pos"]).select(
-        "case_id", "position", "attachment_id", F.concat("attachment_id", F.lit(".png")).alias("upload_name"), "places")
+def upload_name(attachment_id: str) -> Column:
+    """Name under which a file linked from preconditions is uploaded."""
+    return F.concat(F.lit("prerequisite_"), F.col(attachment_id), F.lit(".png"))
 
 
 def precondition_files(cases: DataFrame, attachments: DataFrame) -> DataFrame:
@@ -144,8 +142,7 @@ def precondition_files(cases: DataFrame, attachments: DataFrame) -> DataFrame:
     refs = cases.select(F.col("id").alias("case_id"),
                         F.explode(F.array_distinct(extract_attachment_ids("preconds"))).alias("attachment_id"))
     return refs.join(usable_ids(attachments), "attachment_id").select(
-        "case_id", "attachment_id",
-        F.concat(F.lit("prerequisite_"), F.col("attachment_id"), F.lit(".png")).alias("upload_name"), "bytes")
+        "case_id", "attachment_id", upload_name("attachment_id").alias("upload_name"), "bytes")
 
 
 def encode_attachments(attachments: DataFrame) -> DataFrame:

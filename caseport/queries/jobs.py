@@ -31,29 +31,37 @@ TEST_PLAN_STEP_STATUSES = ("PASSED",)
 def migrate_suite(spark: SparkSession, base: str) -> DataFrame:
     """Migration of every suite: report (dead letter and outbox written beside it)."""
     snap = Snapshot(spark, base)
-    paths = migration.migrate_suite(latest(snap.sections), latest(snap.cases), snap.mappings, snap.receipts,
-                                    run_folder(spark, "migrate_suite"), ROOT, attachments=snap.attachments)
+    paths = migration.migrate_suite(latest(snap.sections), latest(snap.cases), snap.attachments, snap.mappings, snap.receipts,
+                                    run_folder(spark, "migrate_suite"), ROOT)
     return spark.read.parquet(paths["report"])
 
 
 def plan_outbox(spark: SparkSession, base: str) -> DataFrame:
-    """Every write that a migration of all suites still plans, as persisted outbox rows."""
+    """Every write that a migration of all suites still needs, as persisted outbox rows."""
     snap = Snapshot(spark, base)
-    paths = migration.migrate_suite(latest(snap.sections), latest(snap.cases), snap.mappings, snap.receipts,
-                                    run_folder(spark, "plan_outbox"), ROOT, attachments=snap.attachments)
+    paths = migration.migrate_suite(latest(snap.sections), latest(snap.cases), snap.attachments, snap.mappings, snap.receipts,
+                                    run_folder(spark, "plan_outbox"), ROOT)
     return spark.read.parquet(paths["outbox"])
 
 
+def resume_migration(spark: SparkSession, base: str) -> DataFrame:
+    """Every write that a migration of all suites still needs, in each case's order of sending (outbox written too)."""
+    snap = Snapshot(spark, base)
+    paths = migration.resume_migration(latest(snap.sections), latest(snap.cases), snap.attachments, snap.mappings, snap.receipts,
+                                       run_folder(spark, "resume_migration"), ROOT)
+    return spark.read.parquet(paths["writes"]).select("case_id", "op_order", "kind", "item", "target_key")
+
+
 def migrate_worklist(spark: SparkSession, base: str) -> DataFrame:
     snap = Snapshot(spark, base)
-    paths = migration.migrate_worklist(snap.migration_report, latest(snap.cases), snap.mappings, snap.receipts,
-                                       run_folder(spark, "migrate_worklist"), ROOT, attachments=snap.attachments)
+    paths = migration.migrate_worklist(snap.migration_report, latest(snap.cases), snap.attachments, snap.mappings, snap.receipts,
+                                       run_folder(spark, "migrate_worklist"), ROOT)
     return spark.read.parquet(paths["report"]).drop("failure_reason")
 
 
 def retry_failed(spark: SparkSession, base: str) -> DataFrame:
     snap = Snapshot(spark, base)
-    paths = migration.retry_failed(snap.migration_report, latest(snap.cases), snap.mappings,
+    paths = migration.retry_failed(snap.migration_report, latest(snap.cases), snap.attachments, snap.mappings, snap.receipts,
                                    run_folder(spark, "retry_failed"), ROOT, skip=0)
     return spark.read.parquet(paths["report"])
 

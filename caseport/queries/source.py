@@ -11,6 +11,7 @@ from caseport.operators import catalog, hierarchy, mapping, matching, steps, sum
 from caseport.operators.filters import find_cases as _find_cases
 from caseport.operators.mapping import CodeTables
 from caseport.operators.ordering import latest
+from caseport.plans.writes import uploads_needed
 from caseport.sources.snapshots import Snapshot
 
 ROOT = "root"  # name of the target repository folder the source tree goes under
@@ -55,6 +56,12 @@ def attach_step_files(spark: SparkSession, base: str) -> DataFrame:
     return steps.attach_step_files(_cases(spark, base), Snapshot(spark, base).attachments)
 
 
+def attachment_upload_plan(spark: SparkSession, base: str) -> DataFrame:
+    """Files still to upload for preconditions and steps after the replies so far, with their bytes."""
+    snap = Snapshot(spark, base)
+    return uploads_needed(_cases(spark, base), snap.attachments, snap.receipts)
+
+
 def precondition_files(spark: SparkSession, base: str) -> DataFrame:
     """Uploads needed for files linked from preconditions."""
     return steps.precondition_files(_cases(spark, base), Snapshot(spark, base).attachments)

@@ -6,14 +6,13 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from caseport.plans.folders import folder_move_outbox
-from caseport.plans.migration import migration_outbox
+from caseport.plans.folders import folder_move_outbox, plan_folder_moves
 from caseport.plans.repair import replace_steps
 from caseport.plans.runs import plan_executions, run_sync_outbox
+from caseport.plans.writes import outbox, steps_to_send, uploads_needed, writes_needed
 from caseport.operators.hierarchy import ancestor_chains
 from caseport.operators.mapping import CodeTables
 from caseport.operators.receipts import write_outcomes_by_entity
-from caseport.operators.steps import build_steps
 from caseport.operators.summaries import section_case_counts
 from caseport.queries import jobs, source
 from caseport.sources.reports import MissingColumnsError, extract_log_events
@@ -32,38 +31,80 @@ def write(spark, folder, **tables):
         table(spark, name, rows).write.parquet(f"{folder}/{name}.parquet")
 
 
-def test_outbox_holds_only_planned_writes_in_running_order(spark):
-    cases = table(spark, "cases", [{"id": own, "project": "QAW", "title": f"Case {own}", "preconds": "index.php?/attachments/get/7 index.php?/attachments/get/8", "seq": own} for own in (1, 2, 3, 4)])
-    files = table(spark, "attachments", [{"attachment_id": "7", "content": b"x"}, {"attachment_id": "8"}])
-    steps = spark.createDataFrame([(own, at, f"do {at}", "", "done") for own in (1, 2, 3, 4) for at in (1, 2)],
-                                  "case_id bigint, position int, action string, data string, result string")
-    planned = spark.createDataFrame([
-        (1, "/root/a", None, "Planned", "Planned"), (2, "/root/a", "QAW-2", "Success", "Planned"),
-        (3, "/root/a", "QAW-3", "Success", "Success"), (4, "/root/b", None, "Failed: no title", "Not Attempted")],
-        "case_id bigint, folder string, target_key string, export_status string, steps_status string")
-    tables = CodeTables(table(spark, "mappings", []))
-    found = migration_outbox(planned, cases, steps, tables, files).collect()
-    assert sorted((row.entity_id, row.op_seq, row.kind) for row in found) == [
-        ("C1", 0, "create_issue"), ("C1", 1, "move_test"), ("C1", 2, "add_step"), ("C1", 3, "add_step"), ("C1:7", 1, "upload_attachment"),
-        ("QAW-2", 2, "add_step"), ("QAW-2", 3, "add_step"), ("QAW:/root/a", 0, "create_folder")]
-
-
-def test_files_of_planned_steps_are_uploaded_with_their_step(spark):
-    link = "index.php?/attachments/get/"
-    stored = [("", ""), (f"see {link}7 {link}8", f"{link}9 {link}7"), (f"then {link}7", "")]
-    cases = table(spark, "cases", [{"id": own, "project": "QAW", "title": f"Case {own}", "steps": stored, "seq": own} for own in (1, 2, 3)])
-    files = table(spark, "attachments", [{"attachment_id": "7", "content": b"x"}, {"attachment_id": "8"}, {"attachment_id": "9", "content": b"y"}])
-    planned = spark.createDataFrame([
-        (1, "/root/a", None, "Planned", "Planned"), (2, "/root/a", "QAW-2", "Success", "Planned"), (3, "/root/a", "QAW-3", "Success", "Success")],
-        "case_id bigint, folder string, target_key string, export_status string, steps_status string")
-    found = migration_outbox(planned, cases, build_steps(cases), CodeTables(table(spark, "mappings", [])), files).where("kind = 'upload_attachment'").collect()
-    assert sorted((row.entity_id, row.op_seq, json.loads(row.payload)["places"]) for row in found) == [
-        ("C1:7", 2, [1, 3]), ("C1:7", 3, [1]), ("C1:9", 2, [2]), ("QAW-2:7", 2, [1, 3]), ("QAW-2:7", 3, [1]), ("QAW-2:9", 2, [2])]
+LINK = "index.php?/attachments/get/"
+#: Made-up cases: 1 has files in its preconditions and steps, 4 has no title, 5 could not be read.
+CASES = [{"id": own, "project": "WEB", "title": f"Case {own}", "steps": [("do", "done"), ("", ""), ("again", "")], "seq": own} for own in (1, 2, 3)] + [
+    {"id": 4, "project": "WEB", "seq": 4}, {"id": 5, "project": "WEB", "title": "Case 5", "fetch_error": "HTTP 500", "seq": 5}]
+CASES[0] |= {"preconds": f"{LINK}7 {LINK}8 {LINK}7", "steps": [("", ""), (f"see {LINK}7 {LINK}8", f"{LINK}9 {LINK}7"), (f"then {LINK}9", "")]}
+FILES = [{"attachment_id": "7", "content": b"xyz"}, {"attachment_id": "8"}, {"attachment_id": "9", "content": b"y"}]
+
+
+def replies(spark, *rows):
+    """Replies given as kind, record, number, status and body, each later than the one before."""
+    return table(spark, "receipts", [
+        {"op_id": f"{kind}|{entity}|{number}", "kind": kind, "entity_id": entity, "op_seq": number, "http_status": status, "body": body,
+         "ts": datetime(2025, 1, 1, 0, 0, at)} for at, (kind, entity, number, status, body) in enumerate(rows)])
+
+
+def needed(spark, receipts):
+    """The writes that the made-up cases still need, and the outbox by op id."""
+    cases, files = table(spark, "cases", CASES), table(spark, "attachments", FILES)
+    steps = steps_to_send(cases, files)
+    writes = writes_needed(cases.select(F.col("id").alias("case_id"), F.lit("/root/a").alias("folder")), cases, steps, files, receipts)
+    sent = outbox(writes, cases, steps, receipts, CodeTables(table(spark, "mappings", [])))
+    return sorted(tuple(row)[:5] for row in writes.collect()), {row.op_id: row for row in sent.collect()}
+
+
+def test_every_write_is_decided_on_its_own_and_keeps_its_id(spark):
+    data, created = '{"data": {"ok": 1}}', '{"key": "QAW-%s"}'
+    before, planned = needed(spark, replies(spark))
+    assert before[:6] == [
+        (1, 1, "create_issue", None, None), (1, 2, "move_test", "/root/a", None), (1, 3, "upload_attachment", "7", None),
+        (1, 4, "add_step", "1", None), (1, 5, "add_step", "2", None), (2, 1, "create_issue", None, None)]
+    assert {row[0] for row in before} == {1, 2, 3} and set(planned) >= {"add_step|C1|1", "add_step|C1|2", "create_folder|WEB:/root/a|0", "upload_attachment|C1:7|1"}
+    assert json.loads(planned["add_step|C1|1"].payload)["files"] == ["7", "9", "7"]
+
+    after, left = needed(spark, replies(
+        spark, ("create_issue", "C1", 0, 200, created % 1), ("create_issue", "C2", 0, 200, created % 2), ("create_issue", "C3", 0, 500, None),
+        ("move_test", "QAW-1", 1, 200, '{"data": null}'), ("add_step", "QAW-1", 1, 200, data), ("add_step", "QAW-1", 1, 500, None),
+        ("upload_attachment", "7", 0, 201, None), ("move_test", "QAW-2", 1, 200, data), ("add_step", "QAW-2", 2, 200, '{"data": {}, "errors": [{"message": "no"}]}')))
+    assert after == [
+        (1, 1, "move_test", "/root/a", "QAW-1"), (1, 2, "add_step", "2", "QAW-1"), (2, 1, "add_step", "1", "QAW-2"), (2, 2, "add_step", "2", "QAW-2"),
+        (3, 1, "create_issue", None, None), (3, 2, "move_test", "/root/a", None), (3, 3, "add_step", "1", None), (3, 4, "add_step", "2", None)]
+    assert set(left) - set(planned) == {"create_folder|QAW:/root/a|0"} and json.loads(left["add_step|C1|2"].payload)["target_key"] == "QAW-1"
+
+
+def test_folders_are_created_once_and_only_if_missing(spark):
+    created, folder = ("create_issue", "C1", 0, 200, '{"key": "QAW-1"}'), ("create_folder", "QAW:/root/a", 0, 200)
+    for body, missing in (('{"data": {"createFolder": {}}}', set()), ('{"errors": [{"message": "Folder ALREADY exists"}]}', set()),
+                          ('{"data": {"createFolder": null}}', {"create_folder|QAW:/root/a|0"})):
+        _, left = needed(spark, replies(spark, created, (*folder, body)))
+        assert {own for own in left if own.startswith("create_folder")} == missing
+
+
+def test_uploads_are_planned_for_every_place_that_links_a_file(spark):
+    cases, files = table(spark, "cases", CASES), table(spark, "attachments", FILES)
+    found = uploads_needed(cases, files, replies(spark, ("upload_attachment", "7", 0, 413, None)))
+    assert sorted(map(tuple, found.collect())) == [(1, "precondition", 0, "7", 1, 3), (1, "step", 2, "7", 2, 6), (1, "step", 2, "9", 1, 1), (1, "step", 3, "9", 1, 1)]
+    found = uploads_needed(cases, files, replies(spark, ("upload_attachment", "7", 0, 200, None), ("upload_attachment", "7", 0, 500, None)))
+    assert {row.attachment_id for row in found.collect()} == {"9"}
+
+
+def test_folder_replies_decide_what_a_move_reports(spark):
+    bodies = {"made": (200, '{"data": {"createFolder": {"folder": {}}}}'), "nothing": (200, '{"data": {"createFolder": null}}'),
+              "there": (200, '{"errors": [{"message": "Folder ALREADY exists"}]}'), "down": (503, '{"data": {"createFolder": {"folder": {}}}}')}
+    receipts = replies(spark, *(("create_folder", f"QAW:/{name}", 0, *reply) for name, reply in bodies.items()), ("move_test", "QAW-1", 1, 200, '{"data": {"ok": 1}}'))
+    report = table(spark, "migration_report", [{"target_key": " qaw-1", "folder": name, "seq": at} for at, name in enumerate([*bodies, "new", "made"])] + [
+        {"target_key": "NaN", "folder": "made", "seq": 9}, {"folder": "made", "seq": 10}])
+    found = plan_folder_moves(report, receipts).orderBy("seq").select("folder_created", "move_status", "failure_reason").collect()
+    assert [tuple(row) for row in found] == [
+        ("Ensured", "Moved", None), ("Failed", "Failed", "no folder in the reply"), ("Already Exists", "Moved", None), ("Failed", "Failed", "HTTP 503"),
+        ("Planned", "Moved", None), ("Cached", "Moved", None), ("", "Skipped", "missing key")]
 
 
 def test_record_wanted_in_two_folders_moves_once_to_the_last(spark):
-    needed = spark.createDataFrame([("QAW-1", "/a", 1), ("QAW-1", "/b", 2), ("QAW-2", "/b", 3)], "target_key string, folder string, seq bigint")
-    found = {(row.kind, row.entity_id, row.payload) for row in folder_move_outbox(needed).collect()}
+    rows = spark.createDataFrame([("QAW-1", "/a", 1), ("QAW-1", "/b", 2), ("QAW-2", "/b", 3)], "target_key string, folder string, seq bigint")
+    found = {(row.kind, row.entity_id, row.payload) for row in folder_move_outbox(rows).collect()}
     assert found == {("create_folder", "QAW:/b", '{"folder":"/b"}'), ("move_test", "QAW-1", '{"folder":"/b"}'), ("move_test", "QAW-2", '{"folder":"/b"}')}
 
 
