@@ -141,13 +141,13 @@ def summary_from_title(c) -> Column:
 
 
 def to_rich_doc(c) -> Column:
-    """JSON text of a one-paragraph document; empty or null text gives empty content."""
+    """A rich-text document of one paragraph that holds the whole text; the paragraph of a null or empty text is empty."""
     t = col_of(c)
     content = F.when(F.coalesce(t, F.lit("")) == "", F.array().cast("array<struct<type:string,text:string>>")) \
         .otherwise(F.array(F.struct(F.lit("text").alias("type"), t.alias("text"))))
-    return F.to_json(F.struct(
+    return F.struct(
         F.lit(1).alias("version"), F.lit("doc").alias("type"),
-        F.array(F.struct(F.lit("paragraph").alias("type"), content.alias("content"))).alias("content")))
+        F.array(F.struct(F.lit("paragraph").alias("type"), content.alias("content"))).alias("content"))
 
 
 def lines_to_text(c) -> Column:

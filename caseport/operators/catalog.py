@@ -114,3 +114,27 @@ def fields_in_scope(source_fields: DataFrame, project_id: int) -> DataFrame:
                | F.coalesce(F.array_contains(ids, F.lit(project_id)), F.lit(False)))
     return cfg.where(applies).select("system_name", "label", F.col("config_pos").cast("int"),
                                      F.col("c.options.items").alias("options"))
+
+
+#: Mapped columns of a test record that hold option ids, and the target fields that offer these.
+OPTION_FIELDS = {"automation_status": "Automation Status", "test_level": "Test Level", "device": "Device",
+                 "sign_off": "Lead Sign-off", "hardware": "Hardware Dependent", "squad": "Squad"}
+NO_CHOICE = "-1"
+
+
+def preflight_options(issues: DataFrame, target_fields: DataFrame, issue_type: str = "Test") -> DataFrame:
+    """Whether each target project offers the option ids that the test records in ``issues`` hold.
+
+    The records' columns become rows and are counted by value first, so the
+    nested catalogue meets a few counts and not the records.
+    """
+    values = F.array(*(F.struct(F.lit(field).alias("field"), F.col(column).alias("option_id")) for column, field in OPTION_FIELDS.items()))
+    used = issues.select(F.inline(values)).where(F.col("option_id") != NO_CHOICE).groupBy("field", "option_id").agg(F.count("*").alias("cases"))
+    offered = (_fields(target_fields).where(F.col("issue_type") == issue_type).groupBy("project", F.col("field_name").alias("field"))
+               .agg(F.array_distinct(F.flatten(F.collect_list(F.transform("options", lambda option: option["id"])))).alias("ids"),
+                    F.max(F.size("options")).alias("options")))
+    wanted = target_fields.select("project").distinct().withColumn("field", F.explode(F.lit([*OPTION_FIELDS.values()])))
+    rows = wanted.join(used, "field").join(offered, ["project", "field"], "left")
+    state = (F.when(F.col("ids").isNull(), "No Field").when(F.coalesce("options", F.lit(0)) <= 0, "No Options")
+             .when(F.coalesce(F.array_contains("ids", F.col("option_id")), F.lit(False)), "Offered").otherwise("Not Offered"))
+    return rows.select("project", "field", "option_id", "cases", state.alias("state"))

@@ -110,7 +110,8 @@ def suite_progress(cases: DataFrame, receipts: DataFrame) -> DataFrame:
     steps = write_outcomes_by_entity(receipts, "add_step").select(
         F.col("entity_id").alias("_key"), "writes", "refused")
     c = cases.select("suite_id", F.concat(F.lit("C"), F.col("id").cast("string")).alias("_ref"))
-    j = c.join(creates, "_ref", "left").join(steps, "_key", "left")
+    # Replies meet first, so the cases without a key never meet on null.
+    j = c.join(creates.join(steps, "_key", "left"), "_ref", "left")
     created = F.col("_key").isNotNull()
     return j.groupBy("suite_id").agg(
         F.count(F.lit(1)).alias("cases"),

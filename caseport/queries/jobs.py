@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from caseport.operators.ordering import latest
 from caseport.operators.steps import build_steps, step_counts
-from caseport.plans import folders, migration, repair
+from caseport.plans import duplicates, folders, migration, repair, verification
 from caseport.plans import runs as run_jobs
 from caseport.plans.sinks import write_outbox
 from caseport.session import checkpoint_dir, run_folder, stage, unstage
@@ -52,6 +52,38 @@ def resume_migration(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.parquet(paths["writes"]).select("case_id", "op_order", "kind", "item", "target_key")
 
 
+def import_documents(spark: SparkSession, base: str) -> DataFrame:
+    """A complete import document for every case that the target lacks (JSON lines written too)."""
+    snap = Snapshot(spark, base)
+    paths = migration.import_documents(latest(snap.cases), snap.mappings, snap.receipts, run_folder(spark, "import_documents"))
+    return spark.read.parquet(paths["documents"])
+
+
+def merge_duplicate_tests(spark: SparkSession, base: str) -> DataFrame:
+    """Execution members after tests made twice for one case are merged (the list of tests to retire is written too)."""
+    snap = Snapshot(spark, base)
+    return spark.read.parquet(duplicates.merge_duplicate_tests(snap.target_issues, snap.target_runs, run_folder(spark, "merge_tests"))["members"])
+
+
+def export_test_plans(spark: SparkSession, base: str) -> DataFrame:
+    """Statuses of all source runs' tests and their steps, to set in new executions (outbox written too)."""
+    snap = Snapshot(spark, base)
+    paths = run_jobs.recreate_test_plans(snap.runs, snap.run_tests, snap.target_issues, snap.target_tests, snap.mappings, run_folder(spark, "test_plans"))
+    return spark.read.parquet(paths["statuses"])
+
+
+def verify_migration(spark: SparkSession, base: str) -> DataFrame:
+    """Whether every source case stands in the target once, as it should."""
+    snap = Snapshot(spark, base)
+    return verification.verify_migration(latest(snap.cases), snap.target_issues, snap.target_tests, snap.migration_report)
+
+
+def changed_cases(spark: SparkSession, base: str) -> DataFrame:
+    """Tests whose source case was edited after they were created, with the columns that changed."""
+    snap = Snapshot(spark, base)
+    return verification.changed_cases(snap.cases, snap.target_issues)
+
+
 def migrate_worklist(spark: SparkSession, base: str) -> DataFrame:
     snap = Snapshot(spark, base)
     paths = migration.migrate_worklist(snap.migration_report, latest(snap.cases), snap.attachments, snap.mappings, snap.receipts,

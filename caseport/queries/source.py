@@ -62,6 +62,12 @@ def attachment_upload_plan(spark: SparkSession, base: str) -> DataFrame:
     return uploads_needed(_cases(spark, base), snap.attachments, snap.receipts)
 
 
+def preflight_options(spark: SparkSession, base: str) -> DataFrame:
+    """Option ids that the current cases map to, and whether each target project offers them."""
+    snap = Snapshot(spark, base)
+    return catalog.preflight_options(mapping.build_test_issues(_cases(spark, base), CodeTables(snap.mappings)), snap.target_fields)
+
+
 def precondition_files(spark: SparkSession, base: str) -> DataFrame:
     """Uploads needed for files linked from preconditions."""
     return steps.precondition_files(_cases(spark, base), Snapshot(spark, base).attachments)

@@ -16,14 +16,8 @@ from caseport.operators.receipts import write_outcomes_by_entity
 from caseport.operators.summaries import section_case_counts
 from caseport.queries import jobs, source
 from caseport.sources.reports import MissingColumnsError, extract_log_events
-from caseport.sources.snapshots import SCHEMAS
 from caseport.streaming import outcomes
-
-
-def table(spark, name, rows):
-    """Rows given by column; columns left out are null."""
-    columns = [part.strip().split(" ")[0].split(":")[0] for part in spark.createDataFrame([], SCHEMAS[name]).columns]
-    return spark.createDataFrame([tuple(row.get(column) for column in columns) for row in rows], SCHEMAS[name])
+from snapshots import table
 
 
 def write(spark, folder, **tables):
