@@ -84,11 +84,6 @@ def number_rows(df: DataFrame, order: Sequence[str] = ("seq",), row_col: str = "
     return running_totals(df, list(order), None, row_col, buckets)
 
 
-def order_report(df: DataFrame, row_col: str = "row") -> DataFrame:
-    """Restore input order by row number."""
-    return df.orderBy(row_col)
-
-
 def take_first(df: DataFrame, n: int | None, order: str = "seq") -> DataFrame:
     """First ``n`` rows in ``order``; null or non-positive ``n`` means all rows.
 

@@ -17,8 +17,9 @@ from caseport.operators.filters import filter_actions
 from caseport.operators.matching import resolve_target_key
 from caseport.operators.ordering import number_rows
 from caseport.operators.receipts import write_outcomes_by_entity
-from caseport.operators.steps import build_steps, step_counts
+from caseport.operators.steps import build_steps
 from caseport.plans.sinks import ops, union_ops, write_outbox, write_report
+from caseport.session import stage, unstage
 
 REQUIRED_REPAIR_COLUMNS = ("source_id", "target_key", "action")
 REPAIR_HEADERS = {"row": "Row", "source_id": "TestRail ID", "target_key": "Xray Key",
@@ -27,16 +28,26 @@ REPAIR_HEADERS = {"row": "Row", "source_id": "TestRail ID", "target_key": "Xray
                   "bucket": "Notes"}
 
 
-def plan_reconcile_steps(report: DataFrame, cases: DataFrame, issues: DataFrame, target_tests: DataFrame,
+def listed_cases(report: DataFrame, cases: DataFrame, actions: Iterable[str] | None = None) -> DataFrame:
+    """The cases that qualifying report rows name, with what a step repair reads of them."""
+    listed = filter_actions(report, actions).select(case_number(prefixed_case_id("source_id")).alias("id")).distinct()
+    return cases.join(listed, "id", "left_semi").select("id", "steps", "fetch_error")
+
+
+def plan_reconcile_steps(report: DataFrame, cases: DataFrame, steps: DataFrame, issues: DataFrame, target_tests: DataFrame,
                          receipts: DataFrame, actions: Iterable[str] | None = None) -> DataFrame:
-    """One step-repair verdict per qualifying report row, numbered 1.. by ``seq``."""
+    """One step-repair verdict per qualifying report row, numbered 1.. by ``seq``.
+
+    ``cases`` are the :func:`listed_cases`, ``steps`` their cleaned steps (:func:`build_steps`).
+    """
     missing = [c for c in REQUIRED_REPAIR_COLUMNS if c not in report.columns]
     if missing:
         raise ValueError(f"report lacks required columns: {missing}")
     rows = number_rows(filter_actions(report, actions), ["seq"], "row")
     keys = resolve_target_key(rows.select("seq", "source_id", "target_key"), issues)
-    counts = cases.select(F.col("id").alias("_case_id"), "fetch_error") \
-        .join(step_counts(cases), F.col("_case_id") == F.col("case_id")).drop("case_id")
+    effective = steps.groupBy(F.col("case_id").alias("_case_id")).agg(F.count(F.lit(1)).cast("int").alias("effective"))
+    counts = (cases.select(F.col("id").alias("_case_id"), F.coalesce(F.size("steps"), F.lit(0)).cast("int").alias("total"), "fetch_error")
+              .join(effective, "_case_id", "left").withColumn("effective", F.coalesce("effective", F.lit(0))))
     target = (issues.select("key", "issue_id")
               .join(target_tests.dropDuplicates(["issue_id"]).select("issue_id", "steps"), "issue_id")
               .groupBy("key").agg(F.max(F.size("steps")).alias("_target_steps"),
@@ -72,14 +83,20 @@ def plan_reconcile_steps(report: DataFrame, cases: DataFrame, issues: DataFrame,
 def reconcile_steps(report: DataFrame, cases: DataFrame, issues: DataFrame, target_tests: DataFrame,
                     receipts: DataFrame, out_folder: str, actions: Iterable[str] | None = None,
                     run_ts: datetime | None = None) -> dict[str, str]:
-    """Run the step-repair job: report ordered by row, and remove/add step writes for planned rows."""
-    plan = plan_reconcile_steps(report, cases, issues, target_tests, receipts, actions)
+    """Run the step-repair job: report ordered by row, and remove/add step writes for planned rows.
+
+    Only the cases that the report names are read, and their steps are cleaned once.
+    """
+    listed = stage(listed_cases(report, cases, actions))
+    steps = stage(build_steps(listed))
+    plan = plan_reconcile_steps(report, listed, steps, issues, target_tests, receipts, actions)
     path = write_report(plan.orderBy("row"), out_folder, "step_repair", REPAIR_HEADERS, run_ts=run_ts)
     written = report.sparkSession.read.parquet(path)
     todo = written.where(F.col("final_action") == "Planned").select("target_key", "source_id").distinct()
-    return {"report": path,
-            "outbox": write_outbox(repair_outbox(todo, build_steps(cases), issues, target_tests), out_folder,
-                                   "step_repair_outbox", run_ts=run_ts)}
+    outbox = write_outbox(repair_outbox(todo, steps, issues, target_tests), out_folder, "step_repair_outbox", run_ts=run_ts)
+    unstage(listed)
+    unstage(steps)
+    return {"report": path, "outbox": outbox}
 
 
 def repair_outbox(todo: DataFrame, steps: DataFrame, issues: DataFrame, target_tests: DataFrame) -> DataFrame:

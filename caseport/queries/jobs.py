@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caseport.operators.ordering import latest
-from caseport.operators.steps import build_steps, step_counts
+from caseport.operators.steps import build_steps
 from caseport.plans import duplicates, folders, migration, repair, verification
 from caseport.plans import runs as run_jobs
 from caseport.plans.sinks import write_outbox
@@ -146,7 +146,8 @@ def sync_run_results(spark: SparkSession, base: str) -> DataFrame:
 
 def plan_executions(spark: SparkSession, base: str) -> DataFrame:
     snap = Snapshot(spark, base)
-    return run_jobs.plan_executions(snap.target_runs, snap.target_issues, TEST_PLAN_STATUS, TEST_PLAN_STEP_STATUSES)
+    paths = run_jobs.update_executions(snap.target_runs, snap.target_issues, TEST_PLAN_STATUS, TEST_PLAN_STEP_STATUSES, run_folder(spark, "executions"))
+    return spark.read.parquet(paths["report"])
 
 
 def _stream_dirs(spark: SparkSession, job: str) -> tuple[str, str]:
@@ -168,10 +169,7 @@ def stream_migration(spark: SparkSession, base: str) -> DataFrame:
     snap = Snapshot(spark, base)
     sink, ckpt = _stream_dirs(spark, "stream_migration")
     rows = outcomes.report_stream(spark, table_path(base, "migration_report"))
-    cases = latest(snap.cases)
-    effective = stage(step_counts(cases).select("case_id", "effective"))
-    current = stage(cases.select("id", "title"))
-    outcomes.stream_migration(rows, current, snap.receipts, ROOT, sink, ckpt, effective).awaitTermination()
-    unstage(current)
-    unstage(effective)
+    known = stage(migration.known_cases(latest(snap.cases), snap.receipts))
+    outcomes.stream_migration(rows, known, ROOT, sink, ckpt).awaitTermination()
+    unstage(known)
     return outcomes.read_migration(spark, sink)

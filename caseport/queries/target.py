@@ -10,6 +10,7 @@ from caseport.functions.text import split_platform_tag as split_tag
 from caseport.operators import filters, hierarchy, matching, receipts, runs, summaries
 from caseport.operators.mapping import CodeTables, run_status
 from caseport.operators.ordering import number_rows, take_first
+from caseport.plans import folders
 from caseport.sources.reports import load_report as _load_report
 from caseport.sources.snapshots import SCHEMAS, Snapshot, table_path
 
@@ -219,3 +220,9 @@ def move_summary(spark: SparkSession, base: str) -> DataFrame:
 
 def running_progress(spark: SparkSession, base: str) -> DataFrame:
     return receipts.running_progress(Snapshot(spark, base).receipts, 25, PROGRESS_START)
+
+
+def folder_move_progress(spark: SparkSession, base: str) -> DataFrame:
+    """How far the move of reported tests to their folders has come in each target project."""
+    snap = Snapshot(spark, base)
+    return folders.folder_move_progress(folders.plan_folder_moves(snap.migration_report, snap.receipts))

@@ -6,9 +6,10 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from caseport.plans.folders import folder_move_outbox, plan_folder_moves
+from caseport.plans.folders import folder_move_outbox, folder_move_progress, plan_folder_moves
+from caseport.plans.migration import known_cases
 from caseport.plans.repair import replace_steps
-from caseport.plans.runs import plan_executions, run_sync_outbox
+from caseport.plans.runs import executions_outbox, plan_executions, run_sync_outbox
 from caseport.plans.writes import outbox, steps_to_send, uploads_needed, writes_needed
 from caseport.operators.hierarchy import ancestor_chains
 from caseport.operators.mapping import CodeTables
@@ -191,3 +192,36 @@ def test_replacing_steps_again_changes_nothing(spark):
     step = F.struct("position", F.lit("new").alias("id"), "action", "data", "result")
     again = once.groupBy("issue_id").agg(F.transform(F.array_sort(F.collect_list(step)), lambda own: own.dropFields("position")).alias("steps"))
     assert sorted(tuple(row) for row in replace_steps(steps, issues, again).collect()) == rows
+
+
+def test_streamed_migration_goes_on_with_new_rows_after_a_restart(spark, tmp_path):
+    path = f"{tmp_path}/migration_report.parquet"
+    known = known_cases(table(spark, "cases", CASES), replies(spark, ("create_issue", "C2", 0, 200, '{"key": "QAW-2"}'))).cache()
+
+    def migrated():
+        stream = outcomes.stream_migration(outcomes.report_stream(spark, path), known, "root", f"{tmp_path}/out", f"{tmp_path}/progress")
+        stream.awaitTermination()
+        return sorted(tuple(row) for row in outcomes.read_migration(spark, f"{tmp_path}/out").collect())
+
+    table(spark, "migration_report", [{"source_id": "C1", "folder": "a > b", "seq": 1}, {"source_id": " 2 ", "seq": 2}]).repartition(2).write.parquet(path)
+    first = [(1, "1", "/root/a/b", "Planned", "Planned"), (2, "2", None, "Success", "Planned")]
+    assert migrated() == first
+    table(spark, "migration_report", [{"source_id": "99", "seq": 3}]).write.mode("append").parquet(path)
+    assert migrated() == [*first, (3, "99", None, "Failed", "Not Attempted")]
+    assert len({row.batch for row in spark.read.parquet(f"{tmp_path}/out").select("batch").collect()}) == 2
+
+
+def test_folder_progress_counts_each_folder_and_test_once(spark):
+    report = table(spark, "migration_report", [{"target_key": key, "folder": folder, "seq": at} for at, (key, folder) in enumerate(
+        [("QAW-1", "/a"), (" qaw-1", "/a"), ("QAW-2", "/b"), ("QAT-3", "/a"), ("nan", "/a")])])
+    receipts = replies(spark, ("create_folder", "QAW:/a", 0, 200, '{"data": {"createFolder": {}}}'), ("move_test", "QAW-1", 1, 200, '{"data": {"ok": 1}}'),
+                       ("move_test", "QAX-1", 1, 200, '{"data": {"ok": 1}}'))
+    assert sorted(tuple(row) for row in folder_move_progress(plan_folder_moves(report, receipts)).collect()) == [("QAT", 1, 0, 1, 0), ("QAW", 2, 1, 2, 1)]
+
+
+def test_executions_are_linked_before_statuses_are_set(spark):
+    planned = spark.createDataFrame([("P-1", "E-1", "T-1", "r1", "PASSED", [(1, "s1", "PASSED"), (2, "s2", "FAILED")]), (None, "E-2", "T-1", "r2", "PASSED", [])],
+                                    "plan_key string, execution_key string, test_key string, run_id string, status string, "
+                                    "step_statuses array<struct<position: int, step_id: string, status: string>>")
+    assert sorted((row.op_seq, row.kind, row.entity_id) for row in executions_outbox(planned).collect()) == [
+        (0, "link_execution", "E-1"), (1, "set_run_status", "r1"), (1, "set_run_status", "r2"), (2, "set_step_status", "r1"), (3, "set_step_status", "r1")]
