@@ -14,7 +14,7 @@ from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caseport.llm.batches import map_slices
@@ -66,6 +66,11 @@ def by_form(text: str) -> list[Span]:
     return found
 
 
+def text_key(text: str) -> Column:
+    """128 bits that stand for a text; a null text is an empty one."""
+    return F.unhex(F.md5(F.coalesce(F.col(text), F.lit("")))).alias("text_key")
+
+
 def find_values(documents: DataFrame) -> DataFrame:
     """``doc_id``, ``text_key`` (hash of the text) and ``spans`` found by form; for texts with spans also their ``values`` and ``words``."""
 
@@ -78,8 +83,8 @@ def find_values(documents: DataFrame) -> DataFrame:
                 "words": [[{"term": word[0].lower(), "start": word.start(), "end": word.end()} for word in TERM.finditer(text)] if own else []
                           for text, own in zip(texts, found, strict=True)]}
 
-    columns = [F.col("doc_id").cast("long").alias("doc_id"), "text", F.xxhash64("text").alias("text_key")]
-    schema = f"doc_id long, text_key long, spans {SPANS}, values array<string>, words array<struct<term: string, start: int, end: int>>"
+    columns = [F.col("doc_id").cast("long").alias("doc_id"), "text", text_key("text")]
+    schema = f"doc_id long, text_key binary, spans {SPANS}, values array<string>, words array<struct<term: string, start: int, end: int>>"
     return map_slices(documents.select(*columns), find, schema)
 
 
@@ -101,13 +106,21 @@ def disclosing_terms(documents: DataFrame, found: DataFrame, threshold: float) -
     term is q = (b + p / 2) / (t + 1 / 2). The term discloses log(q / p) of
     log(1 / p). The half document that is added follows the corpus, so a single
     meeting says little among few documents and much among many.
+
+    Most pairs meet in one text only, so its copies are all their b. These are
+    decided by the text's rarest and most frequent values: between them the
+    condition is convex in p. Pairs in two texts or more are counted, but never
+    listed for the longest text with the value, so a directory of many values
+    that other texts hold too is not multiplied by its words.
     """
     total = documents.count()
-    holders = found.where(F.size("values") > 0)
+    holders = found.where(F.size("values") > 0).withColumn("length", F.size("words"))
     # Values of the same texts are disclosed by the same terms, so one group stands for all of them.
-    values = holders.select("text_key", F.explode("values").alias("value")).groupBy("text_key", "value").agg(F.count("*").alias("copies"))
-    groups = values.groupBy("value").agg(F.sum("copies").alias("with_value"), F.bit_xor(F.xxhash64("text_key")).alias("group"))
-    held = values.join(groups, "value").select("text_key", "group", "with_value").distinct()
+    values = holders.select("text_key", "length", F.explode("values").alias("value")).groupBy("text_key", "value").agg(
+        F.count("*").alias("copies"), F.max("length").alias("length"))
+    groups = values.groupBy("value").agg(F.sum("copies").alias("with_value"), F.count("*").alias("texts"), F.bit_xor(F.xxhash64("text_key")).alias("group"),
+                                         F.max(F.struct("length", "text_key"))["text_key"].alias("longest"))
+    held = stage(values.join(groups, "value").where(F.col("with_value") < total).select("text_key", "group", "with_value", "texts", "longest").distinct(), "values")
 
     words = (holders.select("text_key", F.explode(F.array_distinct(F.col("words.term"))).alias("term"))
              .groupBy("text_key", "term").agg(F.count("*").alias("copies")))
@@ -115,13 +128,24 @@ def disclosing_terms(documents: DataFrame, found: DataFrame, threshold: float) -
     most = (F.col("with_any") + 0.5) / (F.col("with_term") + 0.5)
     rare = (words.groupBy("term").agg(F.sum("copies").alias("with_any")).join(count_terms(documents), "term")
             .where(most >= F.pow(F.lit(1 / max(total, 1)), F.lit(1 - threshold))).select("term", "with_term"))
-    pairs = stage(words.join(rare, "term").join(held, "text_key"), "pairs")
+    words = stage(words.join(rare, "term"), "terms")
+
+    def discloses(together: Column, with_value: Column) -> Column:
+        share = with_value / total
+        return (together + share / 2) / (F.col("with_term") + 0.5) >= F.pow(share, F.lit(1 - threshold))
+
+    ends = held.groupBy("text_key").agg(F.min("with_value").alias("fewest"), F.max("with_value").alias("most"))
+    in_one = words.join(ends, "text_key").where(discloses(F.col("copies"), F.col("fewest")) | discloses(F.col("copies"), F.col("most"))).select("text_key", "term")
 
-    share = F.col("with_value") / total
-    likely = (F.col("together") + share / 2) / (F.col("with_term") + 0.5)
-    disclosed = (pairs.groupBy("group", "with_value", "term", "with_term").agg(F.sum("copies").alias("together"))
-                 .where((F.col("with_value") < total) & (likely >= F.pow(share, F.lit(1 - threshold)))).select("group", "term"))
-    return pairs.join(disclosed, ["group", "term"]).groupBy("text_key").agg(F.collect_set("term").alias("terms"))
+    shared = held.where("texts > 1")
+    pairs = stage(shared.where("text_key != longest").join(words.where("with_term > 1"), "text_key"), "pairs")
+    counted = pairs.groupBy("group", "with_value", "longest", "term", "with_term").agg(F.sum("copies").alias("together"))
+    in_longest = words.select(F.col("text_key").alias("longest"), "term", F.col("copies").alias("more"))
+    disclosed = stage(counted.join(in_longest, ["longest", "term"], "left").where(discloses(F.col("together") + F.coalesce("more", F.lit(0)), F.col("with_value")))
+                      .select("group", "term", F.when(F.col("more").isNotNull(), F.col("longest")).alias("longest")), "disclosed")
+    in_more = pairs.select("group", "term", "text_key").join(disclosed.select("group", "term"), ["group", "term"]).select("text_key", "term")
+    also = disclosed.where("longest is not null").select(F.col("longest").alias("text_key"), "term")
+    return in_one.union(in_more).union(also).groupBy("text_key").agg(F.collect_set("term").alias("terms"))
 
 
 def personal_spans(documents: DataFrame, threshold: float = 0.9) -> DataFrame:
@@ -141,8 +165,10 @@ def personal_spans(documents: DataFrame, threshold: float = 0.9) -> DataFrame:
                     if word["term"] in terms and not (word["start"] in inside and word["end"] - 1 in inside)]
         return {"doc_id": batch["doc_id"], "text_key": batch["text_key"], "spans": spans}
 
-    joined = found.join(disclosing_terms(documents, found, threshold), "text_key", "left")
-    return map_slices(joined.select("doc_id", "text_key", "spans", "words", "terms"), add, f"doc_id long, text_key long, spans {SPANS}")
+    # Written first, so that a text with very many copies can be split over tasks in the join.
+    terms = stage(disclosing_terms(documents, found, threshold), "terms")
+    joined = found.join(terms, "text_key", "left")
+    return map_slices(joined.select("doc_id", "text_key", "spans", "words", "terms"), add, f"doc_id long, text_key binary, spans {SPANS}")
 
 
 def replace_spans(text: str, spans: list[dict]) -> str:
@@ -162,7 +188,8 @@ def sanitize(documents: DataFrame, threshold: float = 0.9) -> DataFrame:
     without spans, null ones included, are unchanged.
     """
     spans = personal_spans(documents, threshold).where(F.size("spans") > 0).select("text_key", "spans").dropDuplicates(["text_key"])
-    joined = documents.select(F.struct("*").alias("document"), F.xxhash64("text").alias("text_key")).join(spans, "text_key", "left")
+    spans = stage(spans, "spans")
+    joined = documents.select(F.struct("*").alias("document"), text_key("text")).join(spans, "text_key", "left")
 
     columns = documents.columns
 

@@ -2,6 +2,7 @@
 
 import os
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 import plain
 from caseport.llm import fingerprints, line_dedup, near_duplicates, packing, personal_data, pieces, quality_rules, secret_scan, toxicity, warc
+from caseport.session import stage
 
 
 def by_id(frame, *columns):
@@ -247,3 +249,37 @@ def test_disclosing_term_is_replaced_everywhere_in_documents_with_the_value(spar
     rows = [(own, f"Quixote writes{far} to q@b.org{far} (Quixote's note)" if own < 6 else f"someone writes{far} to a note") for own in range(200)]
     clean = by_id(personal_data.sanitize(spark.createDataFrame(rows, "doc_id bigint, text string")), "text")
     assert clean[3].startswith("[TERM] writes and") and "to [EMAIL] and" in clean[3] and clean[3].endswith("([TERM]'[TERM] note)") and clean[50] == rows[50][1]
+
+
+def test_disclosing_terms_are_those_that_counting_all_pairs_finds(spark):
+    # Made-up people: a directory lists everybody, most have a page of their own, some pages are copied, some names are shared.
+    draw = random.Random(9)
+    people = [(f"name{own // 2 if own % 5 == 0 else own}", f"u{own}@b.org") for own in range(60)]
+    texts = [" ".join(f"{name} {address}" for name, address in people)]
+    texts += [f"{name} writes {draw.choice(['poems', 'code', 'music'])} at {address}" for name, address in people[:40] for _ in range(draw.choice([1, 1, 3]))]
+    texts += [f"nothing about anybody, note {own}" for own in range(300)]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+
+    terms = [set(word.lower() for word in personal_data.TERM.findall(text)) for text in texts]
+    values = [{text[start:end] for _, start, end in personal_data.by_form(text)} for text in texts]
+    with_term, with_value = Counter(term for own in terms for term in own), Counter(value for own in values for value in own)
+    both = Counter((value, term) for own, held in zip(terms, values) for value in held for term in own)
+    share = {value: count / len(texts) for value, count in with_value.items()}
+    disclosing = {pair for pair, count in both.items() if (count + share[pair[0]] / 2) / (with_term[pair[1]] + 0.5) >= share[pair[0]] ** 0.1}
+    expected = {text: {term for value in held for term in own if (value, term) in disclosing} for text, own, held in zip(texts, terms, values)}
+
+    found = personal_data.find_values(table).cache()
+    keys = {row.text_key: texts[row.doc_id] for row in found.collect()}
+    got = {keys[row.text_key]: set(row.terms) for row in personal_data.disclosing_terms(table, found, 0.9).collect()}
+    assert got == {text: own for text, own in expected.items() if own} and len(got) > 20
+
+
+def test_directory_is_not_multiplied_by_its_values(spark, monkeypatch):
+    # Made-up people: each is in the directory and on one page; the pairs written must grow with the texts' length.
+    written = []
+    monkeypatch.setattr(personal_data, "stage", lambda frame, name: written.append((name, stage(frame, name))) or written[-1][1])
+    people = [f"name{own} u{own}@b.org" for own in range(300)]
+    table = spark.createDataFrame(list(enumerate([" ".join(people), *people])), "doc_id bigint, text string")
+    assert personal_data.personal_spans(table).count() == 301
+    terms = sum(len(set(personal_data.TERM.findall(row.text))) for row in table.collect())
+    assert max(frame.count() for _, frame in written) <= terms
