@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import sys
 from collections.abc import Callable
 
 import numpy as np
@@ -18,7 +19,8 @@ WHITESPACE = " \t\n\x0b\x0c\r"
 WORD = re.compile(f"[^{WHITESPACE}]+")
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 LOWER_CASE = str.maketrans(UPPER, UPPER.lower())
-CACHED_WORDS = 1_000_000
+#: What a worker remembers about words or parts of texts takes up at most about this many bytes.
+CACHE_BYTES = 192 << 20
 #: A table of this many ids (a few dozen bytes each) is small enough to send to every executor.
 BROADCAST_ROWS = 500_000
 
@@ -62,13 +64,31 @@ def only_ids(frame: DataFrame, column: str, ids: DataFrame, how: str = "left_sem
     return frame.join(F.broadcast(ids) if few else ids, column, how)
 
 
-class WordHashes(dict):
-    """64-bit hashes of words, remembered up to a bound."""
+class Remembered(dict):
+    """Results by word or part of a text. They are counted in bytes, as a text without spaces is one long word."""
+
+    held = 0
+
+    def keep(self, text: str, value: object) -> None:
+        self[text] = value
+        self.held += sys.getsizeof(text) + sys.getsizeof(value) + 100
+
+    def full(self) -> bool:
+        """Whether it is time to forget everything; then all is forgotten."""
+        if self.held < CACHE_BYTES:
+            return False
+        self.clear()
+        self.held = 0
+        return True
+
+
+class WordHashes(Remembered):
+    """64-bit hashes of words."""
 
     def __missing__(self, word: str) -> int:
-        if len(self) >= CACHED_WORDS:
-            self.clear()
-        value = self[word] = xxhash.xxh64_intdigest(word.encode("utf-8", "surrogatepass"))
+        self.full()
+        value = xxhash.xxh64_intdigest(word.encode("utf-8", "surrogatepass"))
+        self.keep(word, value)
         return value
 
     def of(self, words: list[str]) -> np.ndarray:

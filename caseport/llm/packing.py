@@ -21,7 +21,7 @@ import tiktoken
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from caseport.llm.batches import CACHED_WORDS, map_slices
+from caseport.llm.batches import Remembered, map_slices
 from caseport.session import stage
 
 #: Ranks of a byte-level vocabulary, its splitting pattern and its one special token.
@@ -36,8 +36,8 @@ CURVE_BITS = 14
 TIE_BITS = 16
 
 
-class SpacedTokens(dict):
-    """Token ids of space-led text parts as little-endian 16-bit bytes, remembered up to a bound.
+class SpacedTokens(Remembered):
+    """Token ids of space-led text parts as little-endian 16-bit bytes.
 
     No token crosses from other characters into a space, so the parts between
     single spaces are encoded on their own. Texts in which white space meets a
@@ -61,14 +61,14 @@ class SpacedTokens(dict):
     def __missing__(self, part: str) -> bytes:
         if part[:1].isspace():
             self.led_by_space.add(part)
-        ids = self[part] = self.whole(" " + part)
+        ids = self.whole(" " + part)
+        self.keep(part, ids)
         return ids
 
     def encode(self, text: str) -> bytes:
         """The ids of ``text``, without the end mark."""
         first, *parts = text.split(" ")
-        if len(self) > CACHED_WORDS:
-            self.clear()
+        if self.full():
             self.led_by_space = {""}
         ids = b"".join(map(self.__getitem__, parts))
         return self.whole(first) + ids if self.led_by_space.isdisjoint(parts) else self.whole(text)

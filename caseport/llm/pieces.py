@@ -1,9 +1,10 @@
 """Encode texts as subword pieces and decode them: the best-scored split, found over a trie.
 
 The pieces lie in a double-array trie. A text is cut before its spaces, which no
-piece crosses, and the split with the highest sum of log scores is found for all
-distinct parts at once, one character after another (Viterbi). Characters
-without a piece become their UTF-8 bytes. Spaces are written as a marker in
+piece crosses, and long parts also between characters that no piece has side by
+side. The split with the highest sum of log scores is found for all distinct
+parts at once, one character after another (Viterbi). Characters without a piece
+become their UTF-8 bytes. Spaces are written as a marker in
 pieces; a marker in the text itself is encoded as bytes, so decoding gives back
 every text exactly.
 """
@@ -20,12 +21,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from caseport.llm.batches import CACHED_WORDS, map_slices
+from caseport.llm.batches import Remembered, map_slices
 
 MODEL_FILE = "piece_bpe_32k.model"
 MARKER = "▁"
 #: Spaces, then other characters: no piece has a space after another character.
 PART = re.compile(" *[^ ]+| +")
+#: Parts longer than this many characters are cut where no piece can lie across.
+LONG_PART = 32
 #: How far below the lowest piece a character without a piece scores.
 UNKNOWN_PENALTY = 10.0
 
@@ -87,8 +90,8 @@ class Trie:
             waiting += ((base + code, below, depth + 1) for code, below in groups.items())
 
 
-class Encoder(dict):
-    """Ids of text parts as 32-bit little-endian bytes, remembered up to a bound."""
+class Encoder(Remembered):
+    """Ids of text parts as 32-bit little-endian bytes."""
 
     def __init__(self, pieces: Pieces):
         super().__init__()
@@ -97,8 +100,21 @@ class Encoder(dict):
         if any(" " in word.lstrip(" ") for word in words):
             raise ValueError("a piece has a space after another character")
         self.trie = Trie(words)
+        self.inside = np.unique([self.pair_code(*map(self.trie.codes.get, word[at:at + 2])) for word in words for at in range(len(word) - 1)])
         self.unknown = pieces.scores[pieces.normal].min() - UNKNOWN_PENALTY
 
+    @staticmethod
+    def pair_code(one, other):
+        return one << 32 | other
+
+    def shorter(self, part: str) -> list[str]:
+        """``part`` cut between all characters that stand next to each other in no piece, so its best split stays the same."""
+        if len(part) <= LONG_PART:
+            return [part]
+        chars = np.fromiter((self.trie.codes.get(char, 0) for char in part), np.int64, len(part))
+        cuts = [0, *(np.flatnonzero(~np.isin(self.pair_code(chars[:-1], chars[1:]), self.inside)) + 1).tolist(), len(part)]
+        return [part[start:end] for start, end in zip(cuts, cuts[1:])]
+
     def split(self, parts: list[str]) -> list[bytes]:
         """The best split of each part, for all parts at once."""
         codes = self.trie.codes
@@ -151,13 +167,13 @@ class Encoder(dict):
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """A space is put before each text that is not empty, as before any other word."""
-        parts = [PART.findall(" " + text) if text else [] for text in texts]
+        parts = [[short for part in PART.findall(" " + text) for short in self.shorter(part)] if text else [] for text in texts]
         new = list({part for own in parts for part in own if part not in self})
-        self.update(zip(new, self.split(new), strict=True))
-        ids = [b"".join(map(self.__getitem__, own)) for own in parts]
-        if len(self) > CACHED_WORDS:
-            self.clear()
-        return ids
+        for part, ids in zip(new, self.split(new), strict=True):
+            self.keep(part, ids)
+        encoded = [b"".join(map(self.__getitem__, own)) for own in parts]
+        self.full()
+        return encoded
 
 
 @functools.lru_cache(maxsize=1)

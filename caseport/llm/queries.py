@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from caseport.llm import (alignment, exact_duplicates, fingerprints, line_dedup, near_duplicates, packing, personal_data, pieces, quality_rules,
                           secret_scan, toxicity)
 from caseport.llm.batches import read_table
-from caseport.session import stage
+from caseport.session import checkpoint_dir
 
 
 def places(spans: Column) -> Column:
@@ -32,9 +32,9 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def leaked_secrets(spark: SparkSession, folder: str) -> DataFrame:
-    """The secrets in every document, each distinct text scanned once."""
+    """The secrets in every document. A ledger under the checkpoint folder spares texts that an earlier run scanned."""
     documents = read_table(spark, folder, "documents").select("doc_id", "text")
-    ledger = stage(secret_scan.scan_unseen(documents), "ledger")
+    ledger = secret_scan.update_ledger(documents, f"{checkpoint_dir(spark)}/secret-ledger")
     found = secret_scan.findings(documents, ledger, "doc_id")
     return found.select("doc_id", *counted(F.col("spans"), ["assign", "access", "hex"]))
 
@@ -80,10 +80,10 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def encoded_pieces(spark: SparkSession, folder: str) -> DataFrame:
-    """The subword pieces of every document, and the digest of the text that they decode to."""
+    """The subword pieces of every document (32-bit little-endian ids), and the text that they decode to, with checksums of both."""
     decoded = pieces.decode_texts(pieces.encode_texts(read_table(spark, folder, "documents")))
     return decoded.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_pieces"), F.crc32("ids").alias("ids_crc32"),
-                          F.sha2("text", 256).alias("decoded_sha256"))
+                          F.sha2("text", 256).alias("decoded_sha256"), "ids", "text")
 
 
 def personal_data_found(spark: SparkSession, folder: str) -> DataFrame:

@@ -13,6 +13,7 @@ from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import pyarrow as pa
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -44,6 +45,7 @@ def matches(pattern: re.Pattern) -> Callable[[str], Spans]:
     return lambda text: (found.span() for found in pattern.finditer(text))
 
 
+LEDGER = "blob binary, scans array<string>, spans array<struct<kind: string, start: int, end: int>>"
 #: In the order in which findings at one place are listed.
 RULES = (Rule("assign", 1, assignments), Rule("access", 1, matches(ACCESS_KEY)),
          Rule("hex", 1, matches(HEX_RUN)), Rule("private_key", 1, matches(PRIVATE_KEY)))
@@ -76,7 +78,23 @@ def scan_unseen(versions: DataFrame, ledger: DataFrame | None = None, rules: tup
                  for text, names in zip(batch["text"].to_pylist(), batch["scans"].to_pylist(), strict=True)]
         return {"blob": batch["blob"], "scans": batch["scans"], "spans": spans}
 
-    return map_slices(blobs, scan, "blob binary, scans array<string>, spans array<struct<kind: string, start: int, end: int>>")
+    return map_slices(blobs, scan, LEDGER)
+
+
+def update_ledger(versions: DataFrame, path: str) -> DataFrame:
+    """Scan what the ledger at ``path`` does not cover, append it there, and return the whole ledger.
+
+    The first run makes the ledger. Runs at the same time can scan a text twice; that changes no finding.
+    """
+    spark = versions.sparkSession
+    try:
+        ledger = spark.read.schema(LEDGER).parquet(path)
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        ledger = None
+    scan_unseen(versions, ledger).write.mode("append").parquet(path)
+    return spark.read.schema(LEDGER).parquet(path)
 
 
 def findings(versions: DataFrame, ledger: DataFrame, path: str, rules: tuple[Rule, ...] = RULES) -> DataFrame:
@@ -87,9 +105,9 @@ def findings(versions: DataFrame, ledger: DataFrame, path: str, rules: tuple[Rul
     """
     names = [f"{rule.kind}@{rule.version}" for rule in rules]
     order = F.array(*(F.lit(rule.kind) for rule in rules))
-    # Each rule version scans a text once, so a text has at most as many ledger rows as rules.
+    # A text has as many different ledger rows as times that rules were added, at most.
     current = (ledger.where(F.arrays_overlap("scans", F.array(*map(F.lit, names)))).groupBy("blob")
-               .agg(F.flatten(F.collect_list("spans")).alias("spans")))
+               .agg(F.flatten(F.collect_set(F.struct("scans", "spans"))["spans"]).alias("spans")))
     ranked = F.transform("spans", lambda span: F.struct(
         span["start"].alias("start"), F.array_position(order, span["kind"]).alias("rank"), span["end"].alias("end"), span["kind"].alias("kind")))
     ordered = F.transform(F.array_sort(ranked), lambda span: F.struct(span["kind"].alias("kind"), span["start"].alias("start"), span["end"].alias("end")))

@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from caseport.llm.batches import CACHED_WORDS, map_slices, mix
+from caseport.llm.batches import Remembered, map_slices, mix
 
 WORD = re.compile(r"[^\W_]+")
 SLOT_BITS = 22
@@ -36,7 +36,7 @@ class Training:
     l2: float = 1.0
 
 
-class WordSlots(dict):
+class WordSlots(Remembered):
     """Number of each word, with the slots of the word and of its beginnings in ``slots``."""
 
     def __init__(self):
@@ -44,7 +44,8 @@ class WordSlots(dict):
         self.slots = np.zeros((1024, 1 + len(STEMS)), np.uint64)
 
     def __missing__(self, word: str) -> int:
-        number = self[word] = len(self)
+        number = len(self)
+        self.keep(word, number)
         if number == len(self.slots):
             self.slots = np.concatenate([self.slots, np.zeros_like(self.slots)])
         forms = [word, *(f"{size}:{word[:size]}" for size in STEMS)]
@@ -57,8 +58,7 @@ WORD_SLOTS = WordSlots()
 
 def features(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
     """Row number and slot of every feature of every text, with repeats."""
-    if len(WORD_SLOTS) > CACHED_WORDS:
-        WORD_SLOTS.clear()
+    WORD_SLOTS.full()
     words = [WORD.findall((text or "").lower()) for text in texts]
     rows = np.repeat(np.arange(len(texts)), [len(own) for own in words])
     numbers = np.fromiter((WORD_SLOTS[word] for own in words for word in own), np.int64, len(rows))

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import plain
-from caseport.llm import fingerprints, line_dedup, near_duplicates, packing, personal_data, pieces, quality_rules, secret_scan, toxicity, warc
+from caseport.llm import batches, fingerprints, line_dedup, near_duplicates, packing, personal_data, pieces, quality_rules, secret_scan, toxicity, warc
 from caseport.session import stage
 
 
@@ -57,6 +57,18 @@ def test_ledger_scans_only_unseen_texts_and_rules(documents, texts, odd, nothing
     assert secret_scan.scan_unseen(nothing).count() == 0
 
 
+def test_second_run_scans_only_new_texts(spark, documents, texts, nothing, tmp_path):
+    path = f"{tmp_path}/ledger"
+    first = secret_scan.update_ledger(documents.where("doc_id < 12"), path).count()
+    assert secret_scan.update_ledger(documents, path).count() == len({text or "" for text in texts.values()}) > first
+    ledger = secret_scan.update_ledger(documents, path)
+    assert ledger.count() == ledger.select("blob").distinct().count()
+    ledger.limit(5).write.mode("append").parquet(path)  # as if two runs had scanned these at once
+    found = by_id(secret_scan.findings(documents, secret_scan.update_ledger(documents, path), "doc_id"), "spans")
+    assert {own: written(spans) for own, spans in found.items()} == {own: plain.secrets(text) for own, text in texts.items()}
+    assert secret_scan.update_ledger(nothing, f"{tmp_path}/none").count() == 0
+
+
 def copies(seed):
     """Made-up texts: originals, copies with a few words changed, and one family whose copies differ from each other."""
     draw = random.Random(seed)
@@ -108,24 +120,42 @@ def test_components_of_a_long_chain(spark):
 
 
 def test_archives_give_back_every_record(spark, tmp_path):
-    # Made-up captures; one payload holds a record's own separators.
+    # Made-up captures; one payload holds a record's own separators, and one capture has two requests.
     payload = "<p>é</p>\r\n\r\nWARC/1.1\r\nContent-Length: 3\r\n\r\n"
-    rows = [("<r1>", "response", "http://a\r\nX: 1", None, None, f"HTTP/1.1 200 OK\r\n\r\n{payload}"), ("<q1>", "request", None, "<r1>", None, "GET /"),
-            ("<m1>", "metadata", None, "<r1>", None, None), ("<q2>", "request", None, "<lost>", None, "GET /lost")]
-    records = spark.createDataFrame(rows, "record_id string, type string, uri string, concurrent_to string, refers_to string, block string")
+    rows = [("<r1>", "response", "http://a\r\nX: 1", ["<q1>"], None, f"HTTP/1.1 200 OK\r\n\r\n{payload}"), ("<q1>", "request", None, ["<r1>"], None, "GET /"),
+            ("<q3>", "request", None, ["<r1>", "<r2>"], None, "GET /again"), ("<m1>", "metadata", None, ["<r1>"], None, None), ("<q2>", "request", None, ["<lost>"], None, "GET /lost")]
+    records = spark.createDataFrame(rows, "record_id string, type string, uri string, concurrent_to array<string>, refers_to string, block string")
     records = records.withColumns({"payload_digest": F.lit(None).cast("string"), "content_type": F.lit("text/html")})
-    warc.write_archives(records, f"{tmp_path}/archives")
+    warc.write_archives(records, f"{tmp_path}/archives", records_per_file=2)
     back = warc.read_archives(spark, f"{tmp_path}/archives").withColumn("payload", warc.http_payload(F.col("block")))
     found = {row.capture_id: row for row in warc.assemble(back).collect()}
-    assert set(found) == {"<r1>", "<lost>"} and found["<lost>"].response is None
-    assert found["<r1>"].response.payload == payload and found["<r1>"].response.uri == "http://a X: 1" and found["<r1>"].metadata.record_id == "<m1>"
+    assert set(found) == {"<r1>", "<r2>", "<lost>"} and found["<lost>"].response is None and found["<lost>"].metadata == []
+    assert found["<r1>"].response.payload == payload and found["<r1>"].response.uri == "http://a X: 1" and found["<r1>"].metadata[0].record_id == "<m1>"
+    assert {record.record_id for record in found["<r1>"].requests} == {"<q1>", "<q3>"} and found["<r2>"].requests[0].concurrent_to == ["<r1>", "<r2>"]
     assert spark.range(1).select(warc.payload_digest(F.lit(payload))).first()[0] == plain.base32_sha1(payload)
 
 
 def test_revisits_point_to_the_largest_key(spark):
-    captures = spark.createDataFrame([(1, "a"), (2, "a"), (3, "b"), (4, None), (5, ""), (None, "a")], "page bigint, html string")
-    found = {row.page: row.original for row in warc.mark_revisits(captures, "page", "html").collect()}
-    assert found == {1: 2, 2: None, 3: None, 4: 5, 5: None, None: None}
+    rows = [(0, 1, "a"), (1, 2, "a"), (2, 3, "b"), (3, 4, None), (4, 5, ""), (5, None, "a"), (6, 2, "a")]
+    captures = spark.createDataFrame(rows, "row bigint, page bigint, html string")
+    found = {row.row: row.original for row in warc.mark_revisits(captures, "row", "page", "html").collect()}
+    assert found == {0: 6, 1: 6, 2: None, 3: 4, 4: None, 5: 6, 6: None}
+
+
+def test_every_page_comes_back_from_its_archive(spark, tmp_path):
+    # Made-up pages: ids that are null or repeated, equal, empty and null payloads.
+    rows = [(1, "é<p>"), (2, "é<p>"), (2, "own"), (None, "alone"), (None, "é<p>"), (4, None), (5, ""), (6, "x" * 50_000)]
+    pages = spark.createDataFrame([(own, f"http://a/{at}", html, "GET /") for at, (own, html) in enumerate(rows)], "page_id bigint, url string, html string, request string")
+    expected = []
+    for own, html in rows:
+        holder = max(other or 0 for other, text in rows if (text or "") == (html or ""))
+        revisit = holder != (own or 0)
+        expected.append((own, len((html or "").encode()), plain.base32_sha1(html or ""), "revisit" if revisit else "response", holder if revisit else None))
+    warc.write_archives(warc.page_records(pages), f"{tmp_path}/archives")
+    found = [tuple(row) for row in warc.archived_pages(spark, f"{tmp_path}/archives").collect()]
+    assert Counter(found) == Counter(expected)
+    warc.write_archives(warc.page_records(pages.limit(0)), f"{tmp_path}/none")
+    assert warc.archived_pages(spark, f"{tmp_path}/none").count() == 0
 
 
 def test_toxic_documents_are_told_from_clean_ones(spark, odd, nothing):
@@ -203,6 +233,24 @@ def test_pieces_decode_to_the_same_text(documents, texts, odd, nothing):
     assert pieces.encode_texts(odd).count() == odd.count() and pieces.encode_texts(nothing).count() == 0
 
 
+def test_long_parts_are_cut_where_no_piece_lies():
+    encoder = pieces.encoder(pieces.model_path(None))
+    draw = random.Random(4)
+    parts = [" " + "".join(draw.choices("abcdeqXZ漢字走9", k=200)) for _ in range(20)]
+    for part in parts:
+        short = encoder.shorter(part)
+        assert len(short) > 5 and "".join(short) == part and b"".join(encoder.split(short)) == encoder.split([part])[0]
+
+
+def test_caches_are_emptied_by_size(monkeypatch):
+    monkeypatch.setattr(batches, "CACHE_BYTES", 10_000)
+    hashes = batches.WordHashes()
+    first = hashes["one"], hashes["x" * 10_000]
+    assert set(hashes) == {"one", "x" * 10_000}
+    hashes["two"]
+    assert set(hashes) == {"two"} and (hashes["one"], hashes["x" * 10_000]) == first
+
+
 def test_split_has_the_best_score():
     vocabulary = pieces.Pieces(["▁", "a", "b", "ab", "ba", "aba", "▁a", "bab"] + [f"<0x{byte:02X}>" for byte in range(256)],
                                np.array([-3.0, -2.1, -2.2, -2.9, -3.1, -4.7, -2.5, -4.4] + [0] * 256), np.array([True] * 8 + [False] * 256), np.arange(8, 264))
