@@ -90,11 +90,15 @@ def write_archives(records: DataFrame, folder: str, records_per_file: int = 5_00
 
     Null columns have no header. Line breaks in a header's value become spaces.
     """
-    def line(header: str, value: Column) -> Column:
-        return F.concat(F.lit(f"{header}: "), F.regexp_replace(value, "[\r\n]+", " "))
-
-    headers = [F.transform(name, lambda value: line(HEADERS[REPEATED], value)) if name == REPEATED else line(header, F.col(name))
-               for name, header in HEADERS.items()]
+    def header_of(name: str) -> Column:
+        header = f"{HEADERS[name]}: "
+        if name != REPEATED:
+            return F.concat(F.lit(header), F.regexp_replace(name, "[\r\n]+", " "))
+        # Joined by a character that no header can hold, as functions on array elements aren't compiled.
+        values = F.regexp_replace(F.array_join(name, "\0"), "[\r\n]+", " ")
+        return F.when(F.size(name) > 0, F.concat(F.lit(header), F.replace(values, F.lit("\0"), F.lit(END + header))))
+
+    headers = map(header_of, HEADERS)
     block = F.coalesce(F.col("block").cast("string"), F.lit(""))
     size = F.concat(F.lit("Content-Length: "), F.octet_length(block).cast("string"))
     whole = F.concat(F.concat_ws(END, F.lit("WARC/1.1"), *headers, size), F.lit(END * 2), block)
@@ -162,8 +166,8 @@ def assemble(records: DataFrame) -> DataFrame:
     def of(kind: str) -> Column:
         return F.when(F.col("kind") == kind, F.col("record"))
 
-    return rows.groupBy("capture_id").agg(F.any_value(of("response"), F.lit(True)).alias("response"), F.collect_set(of("request")).alias("requests"),
-                                          F.collect_set(of("metadata")).alias("metadata"))
+    return rows.groupBy("capture_id").agg(F.any_value(of("response"), F.lit(True)).alias("response"), F.array_distinct(F.collect_list(of("request"))).alias("requests"),
+                                          F.array_distinct(F.collect_list(of("metadata"))).alias("metadata"))
 
 
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
