@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,9 +34,9 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def leaked_secrets(spark: SparkSession, folder: str) -> DataFrame:
-    """The secrets in every document. A ledger under the checkpoint folder spares texts that an earlier run scanned."""
+    """The secrets in every document. Each corpus folder has a ledger, so its texts are not scanned again in a later run."""
     documents = read_table(spark, folder, "documents").select("doc_id", "text")
-    ledger = secret_scan.update_ledger(documents, f"{checkpoint_dir(spark)}/secret-ledger")
+    ledger = secret_scan.update_ledger(documents, f"{checkpoint_dir(spark)}/secret-ledger-{hashlib.sha256(folder.encode()).hexdigest()[:16]}")
     found = secret_scan.findings(documents, ledger, "doc_id")
     return found.select("doc_id", *counted(F.col("spans"), ["assign", "access", "hex"]))
 

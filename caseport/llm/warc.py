@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from caseport.llm.batches import BROADCAST_ROWS
+from caseport.llm.batches import BROADCAST_ROWS, let
 from caseport.session import stage
 
 BASE32 = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
@@ -33,8 +33,12 @@ END = "\r\n"
 
 def payload_digest(payload: Column) -> Column:
     """SHA-1 of a payload in base 32: each 5 hexadecimal digits are 4 digits of 5 bits."""
-    digits = [F.lpad(F.conv(F.substring(F.sha1(payload), start, 5), 16, 32), 4, "0") for start in range(1, 41, 5)]
-    return F.translate(F.concat(*digits), "0123456789ABCDEFGHIJKLMNOPQRSTUV", BASE32)
+
+    def written(sha1: Column) -> Column:
+        digits = [F.lpad(F.conv(F.substring(sha1, start, 5), 16, 32), 4, "0") for start in range(1, 41, 5)]
+        return F.translate(F.concat(*digits), "0123456789ABCDEFGHIJKLMNOPQRSTUV", BASE32)
+
+    return let(F.sha1(payload), written)
 
 
 def record_id(*parts: Column) -> Column:
