@@ -22,6 +22,9 @@ NO_AUTOMATION_MAP_VALUE = "10600"
 UNKNOWN_OWNERSHIP_VALUE = "-1"
 UNKNOWN_BRAND = "Unknown"
 
+#: Fields of a test record that only projects of one field group have.
+GROUP_FIELDS = {"brand": ("device", "labels", "feature"), "ownership": ("sign_off", "hardware", "squad")}
+
 
 class CodeTables:
     """Named code tables and project profiles, compiled from a ``mappings`` DataFrame."""
@@ -79,7 +82,8 @@ def _column_by_profile(cases: DataFrame, tables: CodeTables, setting: str, defau
     return _per_project(F.col("project"), choice, default)
 
 
-def _field_group(tables: CodeTables, project: Column) -> Column:
+def field_group(tables: CodeTables, project: Column) -> Column:
+    """Name of the field group that a project uses, ``none`` without one."""
     groups = tables.profile("field_group")
     return _per_project(project, {p: F.lit(g) for p, g in groups.items()}, F.lit("none"))
 
@@ -166,21 +170,20 @@ def run_status(tables: CodeTables, status: Column) -> tuple[Column, Column, Colu
     return sid, name, error
 
 
-def build_test_issues(cases: DataFrame, tables: CodeTables) -> DataFrame:
-    """Whole target test record of every case with a title (one row per input case)."""
+def test_record(cases: DataFrame, tables: CodeTables) -> list[Column]:
+    """The columns of a case's target test record."""
     kind, option, _ = device(tables)
     sign_off, hardware, squad = ownership(cases, tables)
-    group = _field_group(tables, F.col("project"))
+    group = field_group(tables, F.col("project"))
     brand = group == "brand"
     own = group == "ownership"
-    return cases.where(F.col("title").isNotNull()).select(
-        F.col("id").alias("case_id"),
+    return [
         summary_from_title("title").alias("summary"),
         html_to_text("description").alias("description"),
         html_to_text("preconds").alias("preconditions"),
         F.concat(F.lit("S"), F.col("suite_id").cast("string")).alias("suite_ref"),
         F.concat(F.lit("C"), F.col("id").cast("string")).alias("case_ref"),
-        "refs",
+        F.col("refs"),
         priority(cases, tables).alias("priority"),
         automation_status(cases, tables).alias("automation_status"),
         test_level(tables).alias("test_level"),
@@ -190,7 +193,12 @@ def build_test_issues(cases: DataFrame, tables: CodeTables) -> DataFrame:
         F.when(own, sign_off).alias("sign_off"),
         F.when(own, hardware).alias("hardware"),
         F.when(own, squad).alias("squad"),
-    )
+    ]
+
+
+def build_test_issues(cases: DataFrame, tables: CodeTables) -> DataFrame:
+    """Whole target test record of every case with a title (one row per input case)."""
+    return cases.where(F.col("title").isNotNull()).select(F.col("id").alias("case_id"), *test_record(cases, tables))
 
 
 def build_container_issues(runs: DataFrame) -> DataFrame:

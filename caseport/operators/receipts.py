@@ -57,9 +57,9 @@ def write_ok(df: DataFrame) -> Column:
             & F.col("exception").isNull())
 
 
-def classify_receipts(receipts: DataFrame) -> DataFrame:
-    """One outcome per write: success, already_exists, failed or error, with a reason."""
-    r = with_reply_fields(latest_replies(receipts))
+def reply_outcomes(receipts: DataFrame) -> DataFrame:
+    """Every reply with its ``outcome`` (success, already_exists, failed or error), a ``reason`` and the ``target_key`` made."""
+    r = with_reply_fields(receipts)
     status = F.col("http_status")
     allowed = F.when(F.col("kind") == "upload_attachment", status.isin(200, 201)).otherwise(status == 200)
     key = F.col("r_key")
@@ -83,8 +83,12 @@ def classify_receipts(receipts: DataFrame) -> DataFrame:
               .when(F.col("r_has_data"), F.lit(None))
               .otherwise(F.lit("empty response")))
     target_key = F.when(is_create & (outcome == "success"), key)
-    return r.select("op_id", "kind", "entity_id", "op_seq", outcome.alias("outcome"),
-                    reason.cast("string").alias("reason"), target_key.alias("target_key"))
+    return r.select(*receipts.columns, outcome.alias("outcome"), reason.cast("string").alias("reason"), target_key.alias("target_key"))
+
+
+def classify_receipts(receipts: DataFrame) -> DataFrame:
+    """One outcome per write, that of its last reply, with a reason."""
+    return reply_outcomes(latest_replies(receipts)).select("op_id", "kind", "entity_id", "op_seq", "outcome", "reason", "target_key")
 
 
 def mark_cached_folders(receipts: DataFrame) -> DataFrame:

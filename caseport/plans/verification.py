@@ -53,13 +53,13 @@ def verify_migration(cases: DataFrame, issues: DataFrame, target_tests: DataFram
     return rows.select("case_id", F.col("key").alias("target_key"), F.coalesce("exact_matches", F.lit(0)).cast("long").alias("exact_matches"), verdict.alias("verdict"))
 
 
-def changed_cases(versions: DataFrame, issues: DataFrame) -> DataFrame:
-    """Tests whose case was edited after their creation, with the columns that changed since.
+def edited_tests(versions: DataFrame, issues: DataFrame) -> DataFrame:
+    """Tests whose case was edited after their creation, with the ``seq`` of its current and its migrated version.
 
     ``versions`` holds every landed version of the cases. The version that was
     migrated is the last one landed among those updated no later than the test's
-    creation; without one, ``changed`` is null. Versions are chosen on ids and
-    times alone, and whole rows are read for the chosen ones only.
+    creation; ``migrated_seq`` is null without one. Versions are chosen on ids
+    and times alone.
     """
     names = versions.select("id", "seq", "updated_on").distinct()
     current = names.groupBy("id").agg(F.max_by("updated_on", "seq").alias("current_on"), F.max("seq").alias("current_seq"))
@@ -67,11 +67,20 @@ def changed_cases(versions: DataFrame, issues: DataFrame) -> DataFrame:
     tests = issues.where("issue_type = 'Test'").select("issue_id", F.col("key").alias("target_key"), "created", F.upper(ustrip("source_ref")).alias("reference"))
     edited = tests.join(current, "reference").where("current_on > created").drop("reference")
     migrated = edited.select("issue_id", "id", "created").join(names, "id").where("updated_on <= created").groupBy("issue_id").agg(F.max("seq").alias("migrated_seq"))
-    chosen = edited.join(migrated, "issue_id", "left")
+    return edited.join(migrated, "issue_id", "left")
+
+
+def chosen_versions(versions: DataFrame, edited: DataFrame) -> DataFrame:
+    """The whole rows of the versions that :func:`edited_tests` names."""
+    wanted = edited.select(F.explode(F.array("current_seq", "migrated_seq")).alias("seq")).distinct()
+    return versions.join(wanted, "seq", "left_semi").dropDuplicates(["seq"])
 
+
+def changed_cases(versions: DataFrame, issues: DataFrame) -> DataFrame:
+    """Tests whose case was edited after their creation, with the columns that changed since (null if no earlier version landed)."""
+    chosen = edited_tests(versions, issues)
     columns = sorted(set(versions.columns) - {*BOOKKEEPING})
-    wanted = chosen.select(F.explode(F.array("current_seq", "migrated_seq")).alias("seq")).distinct()
-    rows = versions.join(wanted, "seq", "left_semi").dropDuplicates(["seq"]).select("seq", F.struct(*columns).alias("row"))
+    rows = chosen_versions(versions, chosen).select("seq", F.struct(*columns).alias("row"))
     now, then = (rows.select(F.col("seq").alias(f"{name}_seq"), F.col("row").alias(name)) for name in ("current", "migrated"))
     both = chosen.join(now, "current_seq").join(then, "migrated_seq", "left")
     differs = F.array_compact(F.array(*(F.when(~F.col(f"current.{name}").eqNullSafe(F.col(f"migrated.{name}")), F.lit(name)) for name in columns)))

@@ -15,13 +15,13 @@ from pyspark.sql import functions as F
 
 from caseport.operators.ordering import latest
 from caseport.operators.steps import build_steps
-from caseport.plans import duplicates, folders, migration, repair, verification
+from caseport.plans import backrefs, duplicates, folders, migration, repair, updates, verification
 from caseport.plans import runs as run_jobs
 from caseport.plans.sinks import write_outbox
 from caseport.session import checkpoint_dir, run_folder, stage, unstage
 from caseport.sources.reports import scan_report
 from caseport.sources.snapshots import SCHEMAS, Snapshot, table_path
-from caseport.streaming import outcomes
+from caseport.streaming import outcomes, writes
 
 ROOT = "root"
 TEST_PLAN_STATUS = "PASSED"
@@ -84,6 +84,19 @@ def changed_cases(spark: SparkSession, base: str) -> DataFrame:
     return verification.changed_cases(snap.cases, snap.target_issues)
 
 
+def update_documents(spark: SparkSession, base: str) -> DataFrame:
+    """Fields and steps to update in every test whose source case was edited after its creation (JSON documents written too)."""
+    snap = Snapshot(spark, base)
+    return spark.read.parquet(updates.update_documents(snap.cases, snap.target_issues, snap.mappings, run_folder(spark, "update_documents"))["documents"]).drop("project")
+
+
+def restore_back_references(spark: SparkSession, base: str) -> DataFrame:
+    """The source case of every test that lost its back-reference, where it can be told (outbox written too)."""
+    snap = Snapshot(spark, base)
+    paths = backrefs.restore_back_references(snap.target_issues, snap.receipts, snap.migration_report, latest(snap.cases), run_folder(spark, "lost_references"))
+    return spark.read.parquet(paths["report"])
+
+
 def migrate_worklist(spark: SparkSession, base: str) -> DataFrame:
     snap = Snapshot(spark, base)
     paths = migration.migrate_worklist(snap.migration_report, latest(snap.cases), snap.attachments, snap.mappings, snap.receipts,
@@ -173,3 +186,11 @@ def stream_migration(spark: SparkSession, base: str) -> DataFrame:
     outcomes.stream_migration(rows, known, ROOT, sink, ckpt).awaitTermination()
     unstage(known)
     return outcomes.read_migration(spark, sink)
+
+
+def stream_write_status(spark: SparkSession, base: str) -> DataFrame:
+    """Where every write stands, by a stream over the replies landed in ``base``, run to completion."""
+    sink, ckpt = _stream_dirs(spark, "stream_write_status")
+    replies = outcomes.table_stream(spark, table_path(base, "receipts"), "receipts")
+    writes.stream_write_status(replies, sink, ckpt).awaitTermination()
+    return writes.read_write_status(spark, sink)

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from caseport.functions.text import breadcrumb_to_path, clean_section_name, normalise_case_id, sanitise_folder_path
 from caseport.functions.text import split_platform_tag as split_tag
-from caseport.operators import filters, hierarchy, matching, receipts, runs, summaries
+from caseport.operators import filters, hierarchy, history, matching, receipts, references, runs, summaries
 from caseport.operators.mapping import CodeTables, run_status
-from caseport.operators.ordering import number_rows, take_first
+from caseport.operators.ordering import latest, number_rows, take_first
 from caseport.plans import folders
 from caseport.sources.reports import load_report as _load_report
 from caseport.sources.snapshots import SCHEMAS, Snapshot, table_path
@@ -226,3 +226,28 @@ def folder_move_progress(spark: SparkSession, base: str) -> DataFrame:
     """How far the move of reported tests to their folders has come in each target project."""
     snap = Snapshot(spark, base)
     return folders.folder_move_progress(folders.plan_folder_moves(snap.migration_report, snap.receipts))
+
+
+def compare_folders(spark: SparkSession, base: str) -> DataFrame:
+    """Tests wanted in each branch of the target's folder tree against those that are there."""
+    snap = Snapshot(spark, base)
+    return folders.compare_folders(snap.migration_report, snap.target_issues, snap.target_tests)
+
+
+def case_run_history(spark: SparkSession, base: str) -> DataFrame:
+    """Results of every source case in its runs: how many, the last one, changes, and since when it has been failing."""
+    snap = Snapshot(spark, base)
+    return history.case_run_history(snap.cases, snap.run_tests)
+
+
+def requirement_coverage(spark: SparkSession, base: str) -> DataFrame:
+    """Cases per requirement that the target has, and how they last went."""
+    snap = Snapshot(spark, base)
+    return history.requirement_coverage(latest(snap.cases), snap.target_issues, snap.run_tests)
+
+
+def broken_references(spark: SparkSession, base: str) -> DataFrame:
+    """Every value in the landed tables that refers to a row that never landed."""
+    snap = Snapshot(spark, base)
+    return references.broken_references(snap.sections, snap.cases, snap.attachments, snap.runs, snap.run_tests, snap.target_issues, snap.target_tests, snap.target_runs,
+                                        current_sections=latest(snap.sections), current_cases=latest(snap.cases))
