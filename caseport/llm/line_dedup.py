@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import uuid
 from dataclasses import dataclass, field
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,42 +20,67 @@ from caseport.llm.batches import UPPER, WHITESPACE, let
 from caseport.session import checkpoint_dir, stage
 
 KEY = ["key_high", "key_low"]
+RUN = "key_high BIGINT, key_low BIGINT, owner BIGINT"
+#: Spark setting by which the order inside a bucket of a single file counts when it is read.
+BUCKET_ORDER = "spark.sql.legacy.bucketedTableScan.outputOrdering"
 
 
 @dataclass
 class LineRuns:
-    """Sorted runs of line hashes below ``folder``; ``levels`` lists the paths of each level's runs.
+    """Sorted runs of line hashes and their owners below ``folder``; ``levels`` lists the paths of each level's runs.
 
-    A run joins the list only after it is written, so a failed batch can be
-    repeated. Keep ``levels`` to go on with later batches in another session.
+    Runs are tables with equal ``buckets`` (by default the number of shuffle
+    partitions), so new hashes are merged with them as they lie: no run is
+    shuffled or sorted again. A run joins the list only after it is written, so a
+    failed batch can be repeated. Keep ``levels`` and ``buckets`` to go on with
+    later batches in another session.
     """
 
     spark: SparkSession
     folder: str
     fanout: int = 3
     levels: list[list[str]] = field(default_factory=list)
+    buckets: int = 0
 
-    def known(self) -> DataFrame | None:
-        paths = [path for level in self.levels for path in level]
-        return self.spark.read.parquet(*paths) if paths else None
+    def __post_init__(self):
+        self.buckets = self.buckets or int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+
+    def table(self, path: str) -> str:
+        """Name of the table for the run at ``path``; each session has to know it."""
+        name, keys = f"line_run_{path[-32:]}", ", ".join(KEY)
+        location = path.replace("\\", "\\\\").replace("'", "\\'")
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({RUN}) USING parquet "
+                       f"CLUSTERED BY ({keys}) SORTED BY ({keys}) INTO {self.buckets} BUCKETS LOCATION '{location}'")
+        return name
 
     def unseen(self, keys: DataFrame) -> DataFrame:
-        """The rows of ``keys`` whose hash no run holds."""
-        known = self.known()
-        return keys if known is None else keys.join(known.hint("merge"), KEY, "left_anti")
+        """The rows of ``keys`` (each hash once) whose hash no run holds."""
+        for path in chain(*self.levels):
+            keys = keys.join(self.spark.table(self.table(path)).select(*KEY).hint("merge"), KEY, "left_anti")
+        return keys
 
-    def add(self, keys: DataFrame, level: int = 0) -> None:
-        """Write hashes that no run holds as a new run, and merge levels that are full."""
+    def add(self, keys: DataFrame, level: int = 0) -> str:
+        """Write the rows of ``keys`` that no run holds as a new run, merge levels that are full, and return the new run's path."""
         path = f"{self.folder}/level-{level}-{uuid.uuid4().hex}"
-        keys.select(*KEY).repartition(*KEY).sortWithinPartitions(*KEY).write.parquet(path)
+        before = self.spark.conf.get(BUCKET_ORDER)
+        self.spark.conf.set(BUCKET_ORDER, "true")
+        try:
+            (keys if level else self.unseen(keys)).select(*KEY, "owner").write.insertInto(self.table(path))
+        finally:
+            self.spark.conf.set(BUCKET_ORDER, before)
         while len(self.levels) <= level:
             self.levels.append([])
         self.levels[level].append(path)
         if len(self.levels[level]) >= self.fanout:
-            full = self.levels[level]
-            merged = self.spark.read.parquet(*full)
-            self.add(merged, level + 1)
+            merged = self.spark.read.schema(RUN).parquet(*self.levels[level])
+            self.add(merged.repartition(self.buckets, *KEY), level + 1)
             self.levels[level] = []
+        return path
+
+    def close(self) -> None:
+        """Take the runs out of the session's catalog; their files stay."""
+        for path in chain(*self.levels):
+            self.spark.sql(f"DROP TABLE IF EXISTS {self.table(path)}")
 
 
 def line_keys(documents: DataFrame, shortest: int) -> DataFrame:
@@ -69,10 +95,9 @@ def line_keys(documents: DataFrame, shortest: int) -> DataFrame:
 
 def repeated_lines(lines: DataFrame, runs: LineRuns) -> DataFrame:
     """Lines of one batch that an earlier batch holds, or a smaller ``doc_id`` of this one; adds the batch to ``runs``."""
-    owners = stage(runs.unseen(lines.groupBy(*KEY).agg(F.min("doc_id").alias("owner"))), "lines")
-    repeated = stage(lines.join(owners, KEY, "left").where("owner is null or owner != doc_id").select("doc_id", "text_key", "place"), "lines")
-    runs.add(owners)
-    return repeated
+    # Read as plain files, so that a line with many places can be split over tasks.
+    owners = runs.spark.read.schema(RUN).parquet(runs.add(lines.groupBy(*KEY).agg(F.min("doc_id").alias("owner"))))
+    return stage(lines.join(owners, KEY, "left").where("owner is null or owner != doc_id").select("doc_id", "text_key", "place"), "lines")
 
 
 def without_lines(text: Column, places: Column) -> Column:
@@ -106,6 +131,7 @@ def drop_repeated_lines(documents: DataFrame, batches: int = 4, shortest: int =
     for own in range(batches):
         found = repeated_lines(lines.where(F.col("batch") == own).drop("batch"), runs)
         repeated = found if repeated is None else repeated.union(found)
+    runs.close()
 
     # Gathers only the lines of one document.
     places = repeated.groupBy("doc_id", "text_key").agg(F.array_sort(F.collect_set("place")).alias("places"))

@@ -331,3 +331,24 @@ def test_directory_is_not_multiplied_by_its_values(spark, monkeypatch):
     assert personal_data.personal_spans(table).count() == 301
     terms = sum(len(set(personal_data.TERM.findall(row.text))) for row in table.collect())
     assert max(frame.count() for _, frame in written) <= terms
+
+
+def test_known_lines_are_merged_as_they_lie(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set(line_dedup.BUCKET_ORDER, "true")
+
+    def keys(own, first, last):
+        return own.range(first, last).selectExpr("id AS key_high", "-id AS key_low", "id AS owner").groupBy(*line_dedup.KEY).agg(F.min("owner").alias("owner"))
+
+    runs = line_dedup.LineRuns(spark, f"{tmp_path}/it's here", fanout=3)
+    added = [runs.add(keys(spark, first, first + 10)) for first in (0, 5, 10, 15)]
+    assert [spark.read.parquet(path).count() for path in added] == [10, 5, 5, 5] and [len(level) for level in runs.levels] == [1, 1]
+    # Another session goes on with the same runs, and neither shuffles nor sorts them.
+    later = line_dedup.LineRuns(session, runs.folder, levels=runs.levels, buckets=runs.buckets)
+    session.conf.set("spark.sql.shuffle.partitions", runs.buckets)
+    unseen = later.unseen(keys(session, 20, 30))
+    assert sorted(row.owner for row in unseen.collect()) == [25, 26, 27, 28, 29]
+    plan = later.unseen(keys(session, 20, 30))._jdf.queryExecution().executedPlan().toString()
+    assert [plan.count(step) for step in ("SortMergeJoin", "Exchange", "Sort [")] == [2, 1, 1], plan
+    later.close()
+    runs.close()
