@@ -3,9 +3,12 @@
 import json
 from datetime import datetime
 
+from pyspark.sql import functions as F
+
 from caseport.operators.catalog import preflight_options
 from caseport.operators.mapping import CodeTables
 from caseport.operators.ordering import skip_first
+from caseport.operators.runs import assign_tests
 from caseport.plans.duplicates import merged_runs, repeated_tests
 from caseport.plans.migration import import_documents
 from caseport.plans.runs import export_test_plans, plan_outbox
@@ -107,3 +110,10 @@ def test_test_plans_are_recreated_from_plan_to_step_status(spark):
 def test_rows_already_retried_are_skipped_in_landing_order(spark):
     report = spark.createDataFrame([(seq * 10,) for seq in (5, 1, 4, 2, 3)], "seq bigint")
     assert rows(skip_first(report, 2)) == [(30,), (40,), (50,)] and skip_first(report, 9).count() == 0 and skip_first(report, 0).count() == 5
+
+
+def test_every_pair_of_test_and_execution_is_made_in_one_of_many_tasks(spark):
+    keys = lambda kind, n: spark.range(2 * n).select(F.concat(F.lit(kind), F.col("id") % n).alias("key"))
+    pairs = assign_tests(keys("E", 5), keys("T", 40), "TODO").withColumn("task", F.spark_partition_id()).collect()
+    assert sorted(tuple(row)[:3] for row in pairs) == sorted((f"E{one}", f"T{other}", "TODO") for one in range(5) for other in range(40))
+    assert len({row.task for row in pairs}) > 4
