@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from caseport.operators.catalog import preflight_options
 from caseport.operators.mapping import CodeTables
-from caseport.operators.ordering import skip_first
+from caseport.operators.ordering import number_rows, skip_first
 from caseport.operators.runs import assign_tests
 from caseport.plans.duplicates import merged_runs, repeated_tests
 from caseport.plans.migration import import_documents
@@ -117,3 +117,10 @@ def test_every_pair_of_test_and_execution_is_made_in_one_of_many_tasks(spark):
     pairs = assign_tests(keys("E", 5), keys("T", 40), "TODO").withColumn("task", F.spark_partition_id()).collect()
     assert sorted(tuple(row)[:3] for row in pairs) == sorted((f"E{one}", f"T{other}", "TODO") for one in range(5) for other in range(40))
     assert len({row.task for row in pairs}) > 4
+
+
+def test_a_computed_order_is_evaluated_once_for_each_row(spark):
+    numbered = number_rows(spark.range(50).select("id", F.xxhash64("id").alias("order")), ["order"])
+    assert [row.row for row in numbered.orderBy("order").collect()] == list(range(1, 51))
+    compared = [line.split("lambdafunction(", 1)[1] for line in numbered._jdf.queryExecution().optimizedPlan().toString().splitlines() if "lambdafunction(" in line]
+    assert compared and not any("xxhash64(" in line for line in compared)
