@@ -9,9 +9,10 @@ from caseport.operators.catalog import preflight_options
 from caseport.operators.mapping import CodeTables
 from caseport.operators.ordering import number_rows, skip_first
 from caseport.operators.runs import assign_tests
+from caseport.plans import sinks
 from caseport.plans.duplicates import merged_runs, repeated_tests
 from caseport.plans.migration import import_documents
-from caseport.plans.runs import export_test_plans, plan_outbox
+from caseport.plans.runs import export_test_plans, plan_outbox, recreate_test_plans
 from caseport.plans.verification import changed_cases, verify_migration
 from snapshots import table
 
@@ -124,3 +125,23 @@ def test_a_computed_order_is_evaluated_once_for_each_row(spark):
     assert [row.row for row in numbered.orderBy("order").collect()] == list(range(1, 51))
     compared = [line.split("lambdafunction(", 1)[1] for line in numbered._jdf.queryExecution().optimizedPlan().toString().splitlines() if "lambdafunction(" in line]
     assert compared and not any("xxhash64(" in line for line in compared)
+
+
+def test_writes_of_test_plans_are_dealt_over_more_tasks_as_they_grow(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(sinks, "WRITES_PER_TASK", 10)
+    runs = table(spark, "runs", [{"id": own, "name": "a"} for own in range(20)])
+    results = table(spark, "run_tests", [{"test_id": own, "run_id": own % 20, "case_id": own % 7, "title": "t", "status_id": 1, "seq": own} for own in range(140)])
+    issues = table(spark, "target_issues", [{"issue_id": f"i{own}", "key": f"T-{own}", "issue_type": "Test", "source_ref": f"C{own}", "seq": own} for own in range(7)])
+    tests = table(spark, "target_tests", [{"issue_id": "i1", "steps": [("a", "", "", "")]}])
+    mappings = table(spark, "mappings", [{"map_name": "run_status", "code": "1", "value": "7|PASS", "ord": 1}])
+    written = spark.read.parquet(recreate_test_plans(runs, results, issues, tests, mappings, str(tmp_path))["outbox"])
+    assert {row.kind: row["count"] for row in written.groupBy("kind").count().collect()} == {
+        "create_execution": 20, "add_tests": 140, "set_run_status": 140, "set_step_status": 20}
+    assert written.where("kind = 'add_tests'").select(F.input_file_name()).distinct().count() > 8  # the session's number of shuffle partitions
+
+
+def test_a_write_planned_twice_is_kept_once_in_the_order_of_its_record(spark, tmp_path):
+    planned = spark.createDataFrame([(kind, record, at) for kind in ("b", "a") for record in ("r2", "r1") for at in (3, 1, 2, 3)], "kind string, record string, at int")
+    writes = sinks.union_ops([sinks.ops(planned.where(F.col("kind") == kind), kind, F.col("record"), F.col("at"), F.lit("{}")) for kind in "ab"])
+    written = spark.read.parquet(sinks.write_outbox(writes, str(tmp_path))).groupBy("kind", "entity_id").agg(F.collect_list("op_seq"))
+    assert rows(written) == [(kind, record, [1, 2, 3]) for kind in "ab" for record in ("r1", "r2")]
