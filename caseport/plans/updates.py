@@ -32,12 +32,14 @@ def differences(edited: DataFrame, mapped: DataFrame) -> DataFrame:
 
     Everything differs where no version from before the creation landed. ``steps``
     is null if none differs. Edits that map to the same values give no row, nor do
-    cases without a title or that could not be read.
+    cases without a title or that could not be read. Migrated versions are joined
+    by both numbers, so that tests without one spread over all tasks.
     """
     names = mapped.schema["record"].dataType.names
     now = mapped.where("sound").select(F.col("seq").alias("current_seq"), "project", F.col("record").alias("now"), F.col("steps").alias("steps_now"))
     then = mapped.select(F.col("seq").alias("migrated_seq"), F.col("record").alias("then"), F.col("steps").alias("steps_then"))
-    both = edited.join(now, "current_seq").join(then, "migrated_seq", "left")
+    then = edited.select("current_seq", "migrated_seq").distinct().join(then, "migrated_seq")
+    both = edited.join(now, "current_seq").join(then, ["current_seq", "migrated_seq"], "left")
     new = F.col("migrated_seq").isNull()
     fields = F.array_compact(F.array(*(
         F.when(new | ~F.col(f"now.{name}").eqNullSafe(F.col(f"then.{name}")), F.struct(F.lit(name).alias("name"), F.col(f"now.{name}").alias("value"))) for name in names)))

@@ -77,12 +77,17 @@ def chosen_versions(versions: DataFrame, edited: DataFrame) -> DataFrame:
 
 
 def changed_cases(versions: DataFrame, issues: DataFrame) -> DataFrame:
-    """Tests whose case was edited after their creation, with the columns that changed since (null if no earlier version landed)."""
-    chosen = edited_tests(versions, issues)
+    """Tests whose case was edited after their creation, with the columns that changed since (null if no earlier version landed).
+
+    Whole rows are read and compared only where both versions landed, once for
+    each pair of versions.
+    """
+    edited = edited_tests(versions, issues)
+    pairs = edited.where("migrated_seq is not null").select("current_seq", "migrated_seq").distinct()
     columns = sorted(set(versions.columns) - {*BOOKKEEPING})
-    rows = chosen_versions(versions, chosen).select("seq", F.struct(*columns).alias("row"))
+    rows = chosen_versions(versions, pairs).select("seq", F.struct(*columns).alias("row"))
     now, then = (rows.select(F.col("seq").alias(f"{name}_seq"), F.col("row").alias(name)) for name in ("current", "migrated"))
-    both = chosen.join(now, "current_seq").join(then, "migrated_seq", "left")
     differs = F.array_compact(F.array(*(F.when(~F.col(f"current.{name}").eqNullSafe(F.col(f"migrated.{name}")), F.lit(name)) for name in columns)))
-    return both.select("issue_id", "target_key", F.col("id").alias("case_id"), F.col("current_on").alias("updated_on"),
-                       F.when(F.col("migrated_seq").isNotNull(), differs).alias("changed"))
+    compared = pairs.join(now, "current_seq").join(then, "migrated_seq").select("current_seq", "migrated_seq", differs.alias("changed"))
+    return edited.join(compared, ["current_seq", "migrated_seq"], "left").select(
+        "issue_id", "target_key", F.col("id").alias("case_id"), F.col("current_on").alias("updated_on"), "changed")

@@ -3,6 +3,7 @@
 import json
 from datetime import datetime
 
+import pytest
 from pyspark.sql import functions as F
 
 from caseport.operators.catalog import preflight_options
@@ -13,6 +14,7 @@ from caseport.plans import sinks
 from caseport.plans.duplicates import merged_runs, repeated_tests
 from caseport.plans.migration import import_documents
 from caseport.plans.runs import export_test_plans, plan_outbox, recreate_test_plans
+from caseport.plans.updates import differences
 from caseport.plans.verification import changed_cases, verify_migration
 from snapshots import table
 
@@ -145,3 +147,27 @@ def test_a_write_planned_twice_is_kept_once_in_the_order_of_its_record(spark, tm
     writes = sinks.union_ops([sinks.ops(planned.where(F.col("kind") == kind), kind, F.col("record"), F.col("at"), F.lit("{}")) for kind in "ab"])
     written = spark.read.parquet(sinks.write_outbox(writes, str(tmp_path))).groupBy("kind", "entity_id").agg(F.collect_list("op_seq"))
     assert rows(written) == [(kind, record, [1, 2, 3]) for kind in "ab" for record in ("r1", "r2")]
+
+
+@pytest.fixture
+def plain_joins(spark):
+    """Joins that shuffle both sides and keep every partition, as those of large tables do."""
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    yield
+    for name, value in before.items():
+        spark.conf.set(name, value)
+
+
+def test_tests_without_an_earlier_version_spread_over_tasks(spark, plain_joins):
+    versions = table(spark, "cases", [{"id": own, "title": "a", "updated_on": datetime(2025, 1, 9), "seq": own} for own in range(40)])
+    issues = table(spark, "target_issues", [
+        {"issue_id": f"i{own}", "key": f"T-{own}", "issue_type": "Test", "source_ref": f"C{own}", "created": datetime(2025, 1, 1), "seq": own} for own in range(40)])
+    found = changed_cases(versions, issues).withColumn("task", F.spark_partition_id()).collect()
+    assert len(found) == 40 and all(row.changed is None for row in found) and len({row.task for row in found}) > 4
+    edited = spark.range(40).selectExpr("'i' || id as issue_id", "'T-' || id as target_key", "id", "id as current_seq", "cast(null as bigint) as migrated_seq")
+    mapped = spark.range(40).selectExpr("id as seq", "'QAT' as project", "true as sound", "struct('a' as summary) as record", "array(struct('do' as action)) as steps")
+    updates = differences(edited, mapped).withColumn("task", F.spark_partition_id()).collect()
+    assert len(updates) == 40 and len({row.task for row in updates}) > 4
