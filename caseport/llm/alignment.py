@@ -27,7 +27,7 @@ from pyspark.sql.types import StructType
 
 from caseport.llm.packing import SPLIT_PATTERN, TOKENIZER_FILE
 from caseport.llm.pieces import MARKER, MODEL_FILE
-from caseport.session import stage
+from caseport.session import stage, staged_by
 
 #: Bytes of text whose token pairs are listed together.
 BLOCK_BYTES = 4 << 20
@@ -180,6 +180,15 @@ def measured(blocks: DataFrame, known: DataFrame) -> DataFrame:
     return blocks.drop("pairs", "weights").groupBy("block").cogroup(known.groupBy("holder")).applyInArrow(measure, ALIGNED)
 
 
+def known_pairs(blocks: DataFrame) -> DataFrame:
+    """Each ``pair`` of each block (``holder``): its ``total`` in the corpus, and whether it is the ``best`` of its second id."""
+    pairs = blocks.select("block", F.inline(F.arrays_zip(F.col("pairs").alias("pair"), F.col("weights").alias("weight"))))
+    totals = stage(pairs.groupBy("pair").agg(F.sum("weight").alias("total")), "pairs").withColumn("second", F.col("pair").bitwiseAND((1 << PAIR_BITS) - 1))
+    highest = totals.groupBy("second").agg(F.max("total").alias("highest"))
+    ranked = stage(totals.join(highest, "second").select("pair", "total", (F.col("total") == F.col("highest")).alias("best")), "pairs")
+    return pairs.join(ranked, "pair").select(F.col("block").alias("holder"), "pair", "total", "best")
+
+
 def align_tokenizers(documents: DataFrame, tokenizers: str | None = None, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """Align two tokenizers' tokens in the texts of ``documents`` (``doc_id``, ``text``).
 
@@ -197,12 +206,7 @@ def align_tokenizers(documents: DataFrame, tokenizers: str | None = None, block_
     texts = documents.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
     text_key = F.unhex(F.sha2("text", 256)).alias("text_key")
     distinct = texts.groupBy("text").agg(F.count("*").alias("copies")).select("text", text_key, "copies")
-    blocks = stage(aligned_blocks(distinct, tokenizers, block_bytes), "blocks")
-
-    pairs = blocks.select("block", F.inline(F.arrays_zip(F.col("pairs").alias("pair"), F.col("weights").alias("weight"))))
-    totals = stage(pairs.groupBy("pair").agg(F.sum("weight").alias("total")), "pairs").withColumn("second", F.col("pair").bitwiseAND((1 << PAIR_BITS) - 1))
-    highest = totals.groupBy("second").agg(F.max("total").alias("highest"))
-    ranked = stage(totals.join(highest, "second").select("pair", "total", (F.col("total") == F.col("highest")).alias("best")), "pairs")
-    known = pairs.join(ranked, "pair").select(F.col("block").alias("holder"), "pair", "total", "best")
-    found = stage(measured(blocks, known), "aligned")
+    # A block is as large as its texts, so it stays where it is written and only what is known of its pairs comes to it.
+    with staged_by(aligned_blocks(distinct, tokenizers, block_bytes), "block", "blocks") as blocks:
+        found = stage(measured(blocks, known_pairs(blocks)), "aligned")
     return texts.select("doc_id", text_key).join(found, "text_key").select("doc_id", *MEASURES, "n_best", "count_sum", "groups_sha256")

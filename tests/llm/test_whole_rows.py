@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 import plain
 from caseport.llm import alignment, exact_duplicates, manifest
+from caseport.session import staged_by
 
 
 @pytest.fixture(scope="module")
@@ -138,3 +139,11 @@ def test_tokens_are_aligned_as_a_walk_along_them_would(documents, texts, odd, no
     assert found == plain_alignment(texts, *tokenizers)
     assert sum(row[0] == 0 for row in found.values()) >= 3
     assert alignment.align_tokenizers(odd).count() == odd.count() and alignment.align_tokenizers(nothing).count() == 0
+
+
+def test_aligned_blocks_wait_for_their_pairs_without_a_shuffle(spark, documents):
+    distinct = documents.select(F.coalesce("text", F.lit("")).alias("text"), F.encode(F.col("doc_id").cast("string"), "utf-8").alias("text_key"), F.lit(1).alias("copies"))
+    with staged_by(alignment.aligned_blocks(distinct, None, 1), "block", "blocks") as blocks:
+        plan = alignment.measured(blocks, alignment.known_pairs(blocks))._jdf.queryExecution().executedPlan().toString()
+    assert "FlatMapCoGroupsInArrow" in plan and "hashpartitioning(block" not in plan
+    assert not [table for table in spark.catalog.listTables() if table.name.startswith("blocks_")]
