@@ -114,6 +114,16 @@ def repair_outbox(todo: DataFrame, steps: DataFrame, issues: DataFrame, target_t
     return union_ops([removes, adds])
 
 
+def tests_to_replace(steps: DataFrame, issues: DataFrame, target_tests: DataFrame) -> DataFrame:
+    """``issue_id``, ``key`` and ``case_id`` of tests whose back-reference names a case with cleaned ``steps``.
+
+    Only ids meet here, so that the text of the steps is joined once, by case.
+    """
+    refs = steps.select("case_id", F.concat(F.lit("C"), F.col("case_id").cast("string")).alias("_ref")).distinct()
+    link = issues.select("issue_id", "key", ustrip("source_ref").alias("_ref"))
+    return link.join(refs, "_ref").join(target_tests.select("issue_id"), "issue_id", "left_semi").select("issue_id", "key", "case_id")
+
+
 def replace_steps(steps: DataFrame, issues: DataFrame, target_tests: DataFrame) -> DataFrame:
     """Each test's steps after repair: linked tests with cleaned source steps take those, others keep theirs.
 
@@ -121,30 +131,25 @@ def replace_steps(steps: DataFrame, issues: DataFrame, target_tests: DataFrame)
     Applying the result as the new target steps and running again gives the
     same result.
     """
-    tests = target_tests.dropDuplicates(["issue_id"]).select("issue_id", "steps")
-    link = issues.select("issue_id", ustrip("source_ref").alias("_ref"))
-    new = steps.withColumn("_ref", F.concat(F.lit("C"), F.col("case_id").cast("string")))
-    replaced = (link.join(new, "_ref")
-                .select("issue_id", "position", "action", "data", "result"))
-    kept = (tests.join(replaced.select("issue_id").distinct(), "issue_id", "left_anti")
+    linked = stage(tests_to_replace(steps, issues, target_tests))
+    replaced = linked.join(steps, "case_id").select("issue_id", "position", "action", "data", "result")
+    own = F.arrays_zip(*[F.col(f"steps.{name}").alias(name) for name in ("action", "data", "result")])
+    tests = target_tests.select("issue_id", own.alias("steps")).dropDuplicates(["issue_id"])
+    kept = (tests.join(linked, "issue_id", "left_anti")
             .select("issue_id", F.posexplode("steps").alias("p", "s"))
-            .select("issue_id", (F.col("p") + 1).cast("int").alias("position"),
-                    F.col("s.action").alias("action"), F.col("s.data").alias("data"),
-                    F.col("s.result").alias("result")))
-    return replaced.join(tests.select("issue_id"), "issue_id", "left_semi").unionByName(kept)
+            .select("issue_id", (F.col("p") + 1).cast("int").alias("position"), "s.*"))
+    return replaced.unionByName(kept)
 
 
 def replace_steps_outbox(steps: DataFrame, issues: DataFrame, target_tests: DataFrame) -> DataFrame:
     """Writes that turn the target into :func:`replace_steps`: remove old steps, then add new ones."""
-    tests = target_tests.dropDuplicates(["issue_id"]).select("issue_id", "steps")
-    link = issues.select("issue_id", "key", ustrip("source_ref").alias("_ref"))
-    new = steps.withColumn("_ref", F.concat(F.lit("C"), F.col("case_id").cast("string")))
-    replaced = link.join(new, "_ref").join(tests.select("issue_id"), "issue_id", "left_semi")
-    targets = replaced.select("issue_id", "key").distinct().join(tests, "issue_id")
-    old = targets.select("key", F.posexplode(F.coalesce("steps", F.array())).alias("p", "s"))
-    n_old = targets.select("key", F.coalesce(F.size("steps"), F.lit(0)).alias("_n"))
-    removes = ops(old, "remove_step", F.col("key"), F.col("p"), F.to_json(F.struct(F.col("s.id").alias("id"))))
-    adds = ops(replaced.join(n_old, "key"), "add_step", F.col("key"), F.col("_n") + F.col("position"),
+    linked = stage(tests_to_replace(steps, issues, target_tests))
+    tests = target_tests.select("issue_id", F.col("steps.id").alias("ids")).dropDuplicates(["issue_id"])
+    targets = linked.select("issue_id", "key").distinct().join(tests, "issue_id")
+    old = targets.select("key", F.posexplode(F.coalesce("ids", F.array())).alias("p", "id"))
+    n_old = targets.select("key", F.coalesce(F.size("ids"), F.lit(0)).alias("_n"))
+    removes = ops(old, "remove_step", F.col("key"), F.col("p"), F.to_json(F.struct("id")))
+    adds = ops(linked.join(n_old, "key").join(steps, "case_id"), "add_step", F.col("key"), F.col("_n") + F.col("position"),
                F.to_json(F.struct("action", "data", "result")))
     return union_ops([removes, adds])
 

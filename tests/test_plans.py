@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from caseport.plans.folders import folder_move_outbox, folder_move_progress, plan_folder_moves
 from caseport.plans.migration import known_cases
-from caseport.plans.repair import replace_steps
+from caseport.plans.repair import replace_steps, replace_steps_outbox
 from caseport.plans.runs import executions_outbox, plan_executions, run_sync_outbox
 from caseport.plans.writes import outbox, steps_to_send, uploads_needed, writes_needed
 from caseport.operators.hierarchy import ancestor_chains
@@ -194,6 +194,32 @@ def test_replacing_steps_again_changes_nothing(spark):
     assert sorted(tuple(row) for row in replace_steps(steps, issues, again).collect()) == rows
 
 
+def test_replacing_steps_writes_each_test_and_moves_their_text_once(spark):
+    steps = spark.createDataFrame([(1, 1, "Open", "", "Shown"), (1, 2, "Save", "", ""), (3, 1, "Close", "", "")], "case_id bigint, position int, action string, data string, result string")
+    # Made-up odd rows: a key that two tests share, a test without a key, repeated rows, and tests whose steps or case are missing.
+    issues = table(spark, "target_issues", [{"issue_id": own, "key": key, "source_ref": ref} for own, key, ref in [
+        ("10", "T-1", " C1 "), ("10", "T-1", " C1 "), ("20", "T-2", "C3"), ("30", "T-2", "C3"), ("40", None, "C3"), ("50", "T-5", "c1"), ("60", "T-6", "C9"), ("70", "T-7", "C3")]])
+    tests = table(spark, "target_tests", [{"issue_id": own, "steps": own_steps} for own, own_steps in [
+        ("10", [("a", "Old", "", "")]), ("10", [("a", "Old", "", "")]), ("20", None), ("30", [("b", "Old", "", ""), (None, "Old", "", "")]), ("40", []), ("50", [("c", "Own", None, "")])]])
+    planned = replace_steps_outbox(steps, issues, tests).distinct()
+    assert sorted((row.op_id, row.payload) for row in planned.collect()) == [
+        ("add_step|T-1|2", '{"action":"Open","data":"","result":"Shown"}'), ("add_step|T-1|3", '{"action":"Save","data":"","result":""}'),
+        ("add_step|T-2|1", '{"action":"Close","data":"","result":""}'), ("add_step|T-2|3", '{"action":"Close","data":"","result":""}'),
+        ("remove_step|T-1|0", '{"id":"a"}'), ("remove_step|T-2|0", '{"id":"b"}'), ("remove_step|T-2|1", "{}")]
+    replaced = replace_steps(steps, issues, tests)
+    assert sorted(tuple(row) for row in replaced.collect()) == [
+        ("10", 1, "Open", "", "Shown"), ("10", 1, "Open", "", "Shown"), ("10", 2, "Save", "", ""), ("10", 2, "Save", "", ""),
+        ("20", 1, "Close", "", ""), ("30", 1, "Close", "", ""), ("40", 1, "Close", "", ""), ("50", 1, "Own", None, "")]
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for frame in (replace_steps_outbox(steps, issues, tests), replace_steps(steps, issues, tests)):
+            nodes = spark._jvm.PythonSQLUtils.explainString(frame._jdf.queryExecution(), "formatted").split("\n\n")
+            assert sum("Exchange\n" in node and "action#" in node for node in nodes) == 1
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
 def test_streamed_migration_goes_on_with_new_rows_after_a_restart(spark, tmp_path):
     path = f"{tmp_path}/migration_report.parquet"
     known = known_cases(table(spark, "cases", CASES), replies(spark, ("create_issue", "C2", 0, 200, '{"key": "QAW-2"}'))).cache()
