export_test_plans: deal statuses out before they become writes

Symptom: exporting test plans shuffled more than four times the bytes that it read.
Evidence: for 0.03 GB of tables it shuffled 143 MB; 83 MB were planned writes with their ids and JSON text, and about 24 MB were step texts of which only the number of steps was used.
Fix: statuses are dealt out by record once, as narrow rows, and turned into writes where they arrive; steps are counted before repeated tests are dropped, so their texts are neither read nor shuffled.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 559 -> 621 s, shuffle 1.50 -> 0.65 GB, spill 0.00 -> 0.00 GB, read 0.50 -> 0.28 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 136 -> 136 MB; at 6 GB of input CPU 2183 -> 2353 s, shuffle 8.98 -> 3.93 GB, spill 2.62 -> 1.32 GB, read 3.01 -> 1.70 GB, longest task 18 -> 19 s, peak JVM execution memory of a task 1879 -> 973 MB; with hot keys, at 1 GB of input CPU 531 -> 517 s, shuffle 1.27 -> 0.56 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.25 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 269 -> 269 MB.

@@ -54,8 +54,8 @@ def op_id(kind: Column, entity: Column, op_seq: Column) -> Column:
     return F.concat_ws("|", kind, entity, op_seq.cast("string"))
 
 
-def ops(df: DataFrame, kind: str, entity: Column, op_seq: Column, payload: Column) -> DataFrame:
-    """Outbox rows of one kind from ``df``."""
+def ops(df: DataFrame, kind: str | Column, entity: Column, op_seq: Column, payload: Column) -> DataFrame:
+    """Outbox rows from ``df``, of one kind or of the kind that each row names."""
     k = F.lit(kind)
     return df.select(op_id(k, entity, op_seq).alias("op_id"), k.alias("kind"), entity.alias("entity_id"),
                      op_seq.cast("int").alias("op_seq"), payload.cast("string").alias("payload"))
@@ -81,11 +81,11 @@ def write_outbox(outbox: DataFrame, folder: str, name: str = "outbox", run_ts: d
     planned twice meet in the same partition and are kept once there. They are
     also sorted once, in the order in which the files hold them; dropping repeated
     writes and splitting the files by kind both go by that order. A job whose
-    writes are ``dealt`` already, each once and those of one kind and record in
-    one partition, has them sorted and written where they are.
+    writes are ``dealt`` out by record already has them stay where they are.
     """
     path = os.path.join(folder, stamped_name(name, run_ts) + ".parquet")
     order = ["kind", "entity_id", "op_seq", "op_id"]
-    once = outbox if dealt else outbox.repartition("entity_id").sortWithinPartitions(*order).dropDuplicates(order)
-    once.sortWithinPartitions(*order).write.mode("errorifexists").partitionBy("kind").parquet(path)
+    by_record = outbox if dealt else outbox.repartition("entity_id")
+    (by_record.sortWithinPartitions(*order).dropDuplicates(order).sortWithinPartitions(*order)
+     .write.mode("errorifexists").partitionBy("kind").parquet(path))
     return path

@@ -142,6 +142,33 @@ def test_writes_of_test_plans_are_dealt_over_more_tasks_as_they_grow(spark, tmp_
     assert written.where("kind = 'add_tests'").select(F.input_file_name()).distinct().count() > 8  # the session's number of shuffle partitions
 
 
+def test_statuses_of_test_plans_are_moved_once_before_they_become_writes(spark, tmp_path):
+    # Made-up odd rows: a run that comes twice, one without a name, statuses that come twice, a null status and a null key.
+    runs = table(spark, "runs", [{"id": 1, "plan_id": 9, "name": "a"}, {"id": 1, "plan_id": 9, "name": "a"}, {"id": 2}])
+    statuses = spark.createDataFrame([(9, 1, "T-1", at, "PASS") for at in (0, 1, 0, 1)] + [(None, 2, "T-2", 0, None), (None, 2, "T-2", 1, None), (None, 2, None, 0, "FAIL")],
+                                     "plan_id bigint, run_id bigint, test_key string, position int, status string")
+    planned = plan_outbox(statuses, runs, 5)
+    written = spark.read.parquet(sinks.write_outbox(planned, str(tmp_path), dealt=True))
+    assert sorted((row.op_id, row.payload) for row in written.collect()) == [
+        ("add_tests|R1:T-1|2", '{"run_id":1,"test_key":"T-1"}'), ("add_tests|R2:T-2|2", '{"run_id":2,"test_key":"T-2"}'), ("add_tests|R2|2", '{"run_id":2}'),
+        ("create_execution|R1|0", '{"run_id":1,"name":"a"}'), ("create_execution|R2|0", '{"run_id":2}'), ("create_plan|P9|0", '{"plan_id":9}'),
+        ("link_execution|R1|1", '{"plan_id":9,"run_id":1}'), ("set_run_status|R1:T-1|3", '{"run_id":1,"test_key":"T-1","status":"PASS"}'),
+        ("set_run_status|R2|3", '{"run_id":2,"status":"FAIL"}'), ("set_step_status|R1:T-1|4", '{"run_id":1,"test_key":"T-1","position":1,"status":"PASS"}')]
+    kept = planned.dropDuplicates(["kind", "entity_id", "op_seq", "op_id"])
+    exchanges = [line for line in kept._jdf.queryExecution().executedPlan().toString().splitlines() if "Exchange " in line]
+    assert len(exchanges) == 3 and sum("test_key" in line for line in exchanges) == 1  # plans, writes of runs, statuses
+
+
+def test_step_texts_are_not_read_to_count_steps(spark, tmp_path):
+    table(spark, "target_tests", [{"issue_id": "i1", "steps": [("a", "", "", ""), None]}] * 2 + [{"issue_id": "i2"}]).write.parquet(f"{tmp_path}/tests")
+    runs, results = table(spark, "runs", [{"id": 1}]), table(spark, "run_tests", [{"test_id": own, "run_id": 1, "case_id": own, "seq": own} for own in (1, 2, 3)])
+    issues = table(spark, "target_issues", [{"issue_id": f"i{own}", "key": f"T-{own}", "issue_type": "Test", "source_ref": f"C{own}", "seq": own} for own in (1, 2, 3)])
+    statuses = export_test_plans(runs, results, issues, spark.read.parquet(f"{tmp_path}/tests"), CodeTables(table(spark, "mappings", [])))
+    assert sorted((row.test_key, row.position) for row in statuses.collect()) == [("T-1", 0), ("T-1", 1), ("T-1", 2), ("T-2", 0), ("T-3", 0)]
+    plan = statuses._jdf.queryExecution().executedPlan().toString()
+    assert "steps:array<struct<id:string>>" in plan
+
+
 def test_a_write_planned_twice_is_kept_once_in_the_order_of_its_record(spark, tmp_path):
     planned = spark.createDataFrame([(kind, record, at) for kind in ("b", "a") for record in ("r2", "r1") for at in (3, 1, 2, 3)], "kind string, record string, at int")
     writes = sinks.union_ops([sinks.ops(planned.where(F.col("kind") == kind), kind, F.col("record"), F.col("at"), F.lit("{}")) for kind in "ab"])
